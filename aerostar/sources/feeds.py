@@ -127,7 +127,8 @@ def _landed_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     out["pos"].append(pos)
                     out["field"].append(key)
                     out["value"].append(json_value_text(value))
-        yield pd.DataFrame(out).astype({"response_id": "int64", "pos": "int32"})
+        if out["pos"]:
+            yield pd.DataFrame(out).astype({"response_id": "int64", "pos": "int32"})
 
 
 def landed_fields(responses: DataFrame, feeds: tuple[str, ...] = ("airports", "airlines")) -> DataFrame:
@@ -169,7 +170,8 @@ def _stringified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     out["pos"].append(pos)
                     out["field"].append(key)
                     out["value"].append(python_text(value))
-        yield pd.DataFrame(out).astype({"response_id": "int64", "pos": "int32"})
+        if out["pos"]:
+            yield pd.DataFrame(out).astype({"response_id": "int64", "pos": "int32"})
 
 
 def stringify_feed(responses: DataFrame, feed: str = "airports") -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-from aerostar.session import build_session  # noqa: E402
+from aerostar.session import build_session
 
 
 @pytest.fixture(scope="session")
