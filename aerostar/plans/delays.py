@@ -134,34 +134,55 @@ def finished_files(spark: SparkSession, ledger_path: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
 
 
-def pending_files(delays: DataFrame, done: DataFrame) -> list[str]:
-    """Delivered files not yet finished, in order of their earliest ``loaded_at``.
+def pending_files(delays: DataFrame, done: DataFrame) -> list[tuple[str, int]]:
+    """Delivered files not yet finished with their row counts, in order of their earliest ``loaded_at``.
 
-    Returns file names only (one per delivered file), never rows.
+    Returns one (name, rows) pair per delivered file, never rows of data.
     """
-    firsts = delays.groupBy("source_file").agg(F.min("loaded_at").alias("_first"))
+    firsts = delays.groupBy("source_file").agg(F.min("loaded_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     todo = firsts.join(done.select("source_file"), "source_file", "left_anti")
-    return [r["source_file"] for r in todo.orderBy("_first", "source_file").select("source_file").collect()]
+    return [(r["source_file"], int(r["_rows"])) for r in todo.orderBy("_first", "source_file").collect()]
+
+
+def file_batches(files: list[tuple[str, int]], max_rows: int, max_files: int) -> list[list[str]]:
+    """Split the ordered files into consecutive batches of at most ``max_rows`` rows and ``max_files`` files
+    (a single larger file forms a batch of its own)."""
+    batches, current, rows = [], [], 0
+    for name, n in files:
+        if current and (rows + n > max_rows or len(current) >= max_files):
+            batches.append(current)
+            current, rows = [], 0
+        current.append(name)
+        rows += n
+    if current:
+        batches.append(current)
+    return batches
 
 
 def delays_resume_load(
-    spark: SparkSession, delays: DataFrame, out_path: str, ledger_path: str, files_per_batch: int = 32
+    spark: SparkSession,
+    delays: DataFrame,
+    out_path: str,
+    ledger_path: str,
+    max_rows_per_batch: int = 50_000_000,
+    files_per_batch: int = 10_000,
 ) -> DataFrame:
     """Append each delivered file's cleaned fact rows to ``out_path`` exactly once, resuming after a stop.
 
     The fact folder is partitioned by ``source_file``. Files are taken in
-    order of their earliest ``loaded_at``, ``files_per_batch`` at a time; each
-    batch is written with dynamic partition overwrite, so a file's partition
-    is replaced as a whole, and only then are its files recorded in the
-    ledger at ``ledger_path``. A restart skips recorded files and rewrites
-    any file whose rows were partly written before the stop. A run with no
-    new files writes nothing. Returns the fact folder's rows.
+    order of their earliest ``loaded_at`` and grouped into batches of at most
+    ``max_rows_per_batch`` rows (and ``files_per_batch`` files), so a stop
+    loses at most one batch of work. Each batch is written with dynamic
+    partition overwrite, which replaces a file's partition as a whole, and
+    only then are its files recorded in the ledger at ``ledger_path``. A
+    restart skips recorded files and rewrites any file whose rows were partly
+    written before the stop. A run with no new files writes nothing. Returns
+    the fact folder's rows.
     """
     done = finished_files(spark, ledger_path)
     todo = pending_files(delays, done)
     clean = cleaning.clean_delays_keep(delays, ["source_file"])
-    for start in range(0, len(todo), files_per_batch):
-        chunk = todo[start : start + files_per_batch]
+    for chunk in file_batches(todo, max_rows_per_batch, files_per_batch):
         rows = star.fact_batch(clean.filter(F.col("source_file").isin(chunk)), ["source_file"])
         (
             rows.write.mode("overwrite")

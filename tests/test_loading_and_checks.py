@@ -199,3 +199,10 @@ def test_staging_tables_are_dropped_on_failure(spark, scratch):
 
 def test_measures_are_fifteen():
     assert len(MEASURES) == 15
+
+
+def test_file_batches_bound_rows_and_keep_order():
+    files = [("a", 5), ("b", 5), ("c", 20), ("d", 1), ("e", 1)]
+    assert delay_plans.file_batches(files, 10, 100) == [["a", "b"], ["c"], ["d", "e"]]
+    assert delay_plans.file_batches(files, 1000, 2) == [["a", "b"], ["c", "d"], ["e"]]
+    assert delay_plans.file_batches([], 10, 10) == []
