@@ -497,3 +497,16 @@ def delays_resume_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
     root = new_run_folder(spark, "lake")
     return delay_plans.delays_resume_load(spark, _t(spark, base_dir, "delay_causes"), f"{root}/facts", f"{root}/facts_ledger")
+
+
+# Further reports ------------------------------------------------------------------
+
+
+def late_cause_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per carrier and year, late arrivals by cause and each cause's share."""
+    return performance.late_cause_counts(_t(spark, base_dir, "ot_delay_fact"))
+
+
+def airport_feed_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse airports matched against the airport feed's IATA codes."""
+    return quality.airport_feed_coverage(_t(spark, base_dir, "airport_dim"), _t(spark, base_dir, "airports"))

@@ -159,3 +159,27 @@ def top_delay_airports_per_carrier(facts: DataFrame, n: int = 3) -> DataFrame:
     order = Window.partitionBy("carrier_code", "year").orderBy(F.col("minutes").desc(), F.col("airport_code").asc())
     ranked = agg.withColumn("position", F.row_number().over(order).cast("int"))
     return ranked.filter(F.col("position") <= n).select("carrier_code", "year", "position", "airport_code", "minutes")
+
+
+CAUSE_COUNTS = ["carrier_ct", "weather_ct", "nas_ct", "security_ct", "late_aircraft_ct"]
+
+
+def late_cause_counts(facts: DataFrame) -> DataFrame:
+    """Per carrier and year: late arrivals attributed to each of the five causes and each cause's share.
+
+    The ``*_ct`` measures split every late arrival over its causes; their sum
+    is ``late_arrivals``. Shares are NULL when no late arrival was attributed.
+    """
+    rows = facts.filter(F.col("carrier_code").isNotNull() & F.col("time_id").isNotNull())
+    agg = rows.groupBy("carrier_code", year_of_key("time_id").alias("year")).agg(
+        *[_dsum(c).alias(c) for c in CAUSE_COUNTS]
+    )
+    total = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in CAUSE_COUNTS), F.lit(0.0))
+    agg = agg.withColumn("late_arrivals", total)
+    shares = [
+        F.when(F.col("late_arrivals") == 0, F.lit(None).cast("double"))
+        .otherwise(F.coalesce(F.col(c), F.lit(0.0)) / F.col("late_arrivals"))
+        .alias(c.replace("_ct", "_share"))
+        for c in CAUSE_COUNTS
+    ]
+    return agg.select("carrier_code", "year", "late_arrivals", *shares)

@@ -75,3 +75,26 @@ def batch_foreign_key_violations(facts: DataFrame, carrier_dim: DataFrame, airpo
         .unionByName(foreign_key_violations(facts, "carrier_code", carrier_dim, "carrier_code"))
         .unionByName(foreign_key_violations(facts, "airport_code", airport_dim, "airport_code"))
     )
+
+
+def airport_feed_coverage(airport_dim: DataFrame, airports: DataFrame) -> DataFrame:
+    """Which warehouse airports the airport feed covers, and which feed airports the warehouse lacks.
+
+    Codes compare exactly. The feed is reduced to one row per IATA code
+    before the full outer join, so the join moves distinct codes only.
+    Columns: ``airport_code, airport_name, feed_rows, status`` with status
+    ``both``, ``warehouse_only`` or ``feed_only``.
+    """
+    feed = airports.filter(F.col("iata").isNotNull()).groupBy(F.col("iata").alias("airport_code")).agg(
+        F.count(F.lit(1)).alias("feed_rows")
+    )
+    dim = airport_dim.select("airport_code", "airport_name", F.lit(True).alias("_in_dim"))
+    joined = dim.join(feed, "airport_code", "full_outer")
+    status = (
+        F.when(F.col("_in_dim").isNotNull() & F.col("feed_rows").isNotNull(), F.lit("both"))
+        .when(F.col("_in_dim").isNotNull(), F.lit("warehouse_only"))
+        .otherwise(F.lit("feed_only"))
+    )
+    return joined.select(
+        "airport_code", "airport_name", F.coalesce(F.col("feed_rows"), F.lit(0)).cast("long").alias("feed_rows"), status.alias("status")
+    )

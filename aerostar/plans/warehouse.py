@@ -120,7 +120,7 @@ class Warehouse:
         """One row per staging column: ``target, column_name, data_type, position, rows``."""
         parts = []
         for target, staged in names.items():
-            table = self.read_as(staged, target)
+            table = self.spark.read.parquet(self.path(staged))
             rows = table.count()
             meta = self.spark.createDataFrame(
                 [(target, f.name, f.dataType.simpleString(), i + 1) for i, f in enumerate(table.schema.fields)],
@@ -136,6 +136,8 @@ class Warehouse:
     def staging(self, targets: list[str]):
         """Empty staging copies of ``targets`` under names unique to this load, dropped afterwards.
 
+        Each copy takes the current table's columns and types (its declared
+        schema when the table does not exist yet), without keys or checks.
         Yields a mapping of target name to staging table name. The staging
         tables are removed when the block ends, whether it succeeds or fails;
         they were created by this call, so nothing else is touched.
@@ -145,7 +147,9 @@ class Warehouse:
         made = []
         try:
             for target, staged in names.items():
-                lake.create_if_absent(self.spark, self.path(staged), STAR_TABLES[target][0])
+                stored = self.spark.read.parquet(self.path(target)).schema if self.exists(target) else None
+                schema = stored or STAR_TABLES[target][0]
+                lake.create_if_absent(self.spark, self.path(staged), schema)
                 made.append(staged)
             yield names
         finally:
