@@ -215,7 +215,7 @@ def upsert_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
     from aerostar.plans.warehouse import Warehouse
 
     carriers, _ = _latest_batch_dims(spark, base_dir)
-    wh = Warehouse.seeded(spark, base_dir, ["carrier_dim"])
+    wh = Warehouse.over(spark, base_dir)
     return wh.upsert("carrier_dim", carriers)
 
 
@@ -224,7 +224,7 @@ def upsert_airport(spark: SparkSession, base_dir: str) -> DataFrame:
     from aerostar.plans.warehouse import Warehouse
 
     _, airports = _latest_batch_dims(spark, base_dir)
-    wh = Warehouse.seeded(spark, base_dir, ["airport_dim"])
+    wh = Warehouse.over(spark, base_dir)
     return wh.upsert("airport_dim", airports)
 
 
@@ -233,7 +233,7 @@ def upsert_time(spark: SparkSession, base_dir: str) -> DataFrame:
     from aerostar.plans.warehouse import Warehouse
 
     months = star.batch_months(_clean(spark, base_dir))
-    wh = Warehouse.seeded(spark, base_dir, ["time_dim"])
+    wh = Warehouse.over(spark, base_dir)
     return wh.upsert("time_dim", months)
 
 
@@ -248,7 +248,7 @@ def load_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact table after appending the delay batch with fresh ids, read back."""
     from aerostar.plans.warehouse import Warehouse
 
-    wh = Warehouse.seeded(spark, base_dir, ["ot_delay_fact"])
+    wh = Warehouse.over(spark, base_dir)
     wh.append_facts(star.fact_batch(_clean(spark, base_dir)))
     return wh.read("ot_delay_fact")
 
@@ -392,7 +392,7 @@ def stage_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     from aerostar.plans.warehouse import Warehouse
 
     targets = ["carrier_dim", "airport_dim", "time_dim", "ot_delay_fact"]
-    wh = Warehouse.seeded(spark, base_dir, targets)
+    wh = Warehouse.over(spark, base_dir)
     with wh.staging(targets) as names:
         return materialize(wh.describe_staging(names))
 
@@ -442,7 +442,7 @@ def lake_to_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
     from aerostar.plans.warehouse import Warehouse
     from aerostar.sources.lake import table_path
 
-    wh = Warehouse.seeded(spark, base_dir, ["carrier_dim", "airport_dim"])
+    wh = Warehouse.over(spark, base_dir)
     airports, airlines = feed_plans.read_optional_feeds(spark, table_path(base_dir, "airports"), table_path(base_dir, "airlines"))
     return feed_plans.lake_to_dimensions(wh, airports, airlines)
 
@@ -477,7 +477,7 @@ def delays_to_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     from aerostar.plans import delays as delay_plans
     from aerostar.plans.warehouse import Warehouse
 
-    wh = Warehouse.seeded(spark, base_dir, STAR)
+    wh = Warehouse.over(spark, base_dir)
     return delay_plans.delays_to_warehouse(wh, _t(spark, base_dir, "delay_causes"))
 
 
@@ -486,7 +486,7 @@ def delays_merge_load(spark: SparkSession, base_dir: str) -> DataFrame:
     from aerostar.plans import delays as delay_plans
     from aerostar.plans.warehouse import Warehouse
 
-    wh = Warehouse.seeded(spark, base_dir, STAR)
+    wh = Warehouse.over(spark, base_dir)
     return delay_plans.delays_merge_load(wh, _t(spark, base_dir, "delay_causes"))
 
 

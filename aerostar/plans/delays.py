@@ -77,18 +77,22 @@ def latest_per_grain(clean: DataFrame) -> DataFrame:
 GRAIN = ["time_id", "carrier_code", "airport_code"]
 
 
-def merge_facts(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split a fact merge into (kept, updated, new-without-ids) frames.
-
-    Existing facts whose grain is in the batch take the batch measures and
-    keep their ids (every repeat of a target grain is updated); other facts
-    are kept; batch grains absent from the target are new. NULL grain parts
-    never match.
+def merge_facts(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge a batch of facts (one row per grain, no ids) into ``target``.
+
+    Returns (merged target rows, new rows without ids). Target facts whose
+    grain is in the batch take the batch measures and keep their ids (every
+    repeat of a target grain is updated); other target facts are unchanged;
+    batch grains absent from the target are new. NULL grain parts never
+    match. The target is shuffled once, by a left outer join.
     """
-    updated = target.select("id", *GRAIN).join(batch, GRAIN, "inner")
-    kept = target.join(batch.select(*GRAIN), GRAIN, "left_anti")
+    hits = batch.select(*GRAIN, *[F.col(m).alias(f"_b_{m}") for m in MEASURES], F.lit(True).alias("_hit"))
+    joined = target.join(hits, GRAIN, "left_outer")
+    merged = joined.select(
+        "id", *GRAIN, *[F.when(F.col("_hit"), F.col(f"_b_{m}")).otherwise(F.col(m)).alias(m) for m in MEASURES]
+    )
     new = batch.join(target.select(*GRAIN).distinct(), GRAIN, "left_anti")
-    return kept, updated, new
+    return merged, new
 
 
 def delays_merge_load(warehouse: Warehouse, delays: DataFrame) -> DataFrame:
@@ -97,8 +101,10 @@ def delays_merge_load(warehouse: Warehouse, delays: DataFrame) -> DataFrame:
     Rows with out-of-range months are quarantined (not loaded). Dimensions
     take the latest-loaded name of each code; facts of a known grain take the
     batch's latest measures; new grains get fresh ids after the largest id.
-    Dimensions are written before facts. A second run changes nothing.
-    Returns the fact table after the merge.
+    The fact table is partitioned by month: only the months the batch holds
+    are read, merged and rewritten (dynamic partition overwrite), so the cost
+    follows the batch, not the table. Dimensions are written before facts. A
+    second run changes nothing. Returns the fact table after the merge.
     """
     for t in ("carrier_dim", "airport_dim", "time_dim", "ot_delay_fact"):
         warehouse.ensure(t)
@@ -108,13 +114,18 @@ def delays_merge_load(warehouse: Warehouse, delays: DataFrame) -> DataFrame:
     warehouse.upsert("carrier_dim", carriers)
     warehouse.upsert("airport_dim", airports)
     warehouse.upsert("time_dim", star.batch_months(clean))
-    batch = latest_per_grain(clean)
-    target = warehouse.read("ot_delay_fact")
-    kept, updated, new = merge_facts(target, batch)
-    numbered = loading.assign_ids(new, loading.max_id(target))
-    cols = [f.name for f in warehouse.read("ot_delay_fact").schema.fields]
-    merged = kept.select(*cols).unionByName(updated.select(*cols)).unionByName(numbered.select(*cols))
-    warehouse.replace("ot_delay_fact", warehouse.conform("ot_delay_fact", merged))
+    batch = materialize(latest_per_grain(clean))
+    # One value per reporting month in the batch: a short list that prunes the fact partitions read.
+    months = [r["time_id"] for r in batch.select("time_id").distinct().collect()]
+    if months:
+        facts = warehouse.read("ot_delay_fact")
+        start = loading.max_id(facts)
+        touched = facts.filter(F.col("time_id").isin(months))
+        merged, new = merge_facts(touched, batch)
+        numbered = loading.assign_ids(new, start)
+        cols = [f.name for f in facts.schema.fields]
+        rewritten = materialize(merged.select(*cols).unionByName(numbered.select(*cols)))
+        warehouse.overwrite_partitions("ot_delay_fact", rewritten)
     return warehouse.read("ot_delay_fact")
 
 
@@ -185,7 +196,8 @@ def delays_resume_load(
     for chunk in file_batches(todo, max_rows_per_batch, files_per_batch):
         rows = star.fact_batch(clean.filter(F.col("source_file").isin(chunk)), ["source_file"])
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance", "source_file")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("source_file")
             .parquet(out_path)

@@ -17,21 +17,38 @@ from pyspark.sql import functions as F
 
 from aerostar.operators import loading
 from aerostar.schemas import STAR_TABLES
+
+# Physical layout: the fact table is partitioned by month, so a load appends
+# to, and a merge rewrites, only the months its batch holds.
+PARTITIONING = {"ot_delay_fact": ["time_id"]}
 from aerostar.session import new_run_folder
 from aerostar.sinks import lake
-from aerostar.sources.lake import read_table
+from aerostar.sources.lake import read_table, table_path
 
 
 class Warehouse:
-    """Star-schema tables stored as Parquet folders under ``root``."""
+    """Star-schema tables stored as Parquet folders under ``root``.
+
+    A warehouse may sit over an ``upstream`` folder of read-only tables (one
+    ``<name>.parquet`` each), such as a published snapshot. Tables are read
+    from ``root`` once written there and from upstream before; the first
+    write that cannot be expressed as a new version of the whole table (an
+    append or a partition overwrite) copies the upstream table in first.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, upstream: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.upstream = upstream.rstrip("/") if upstream else None
+
+    @classmethod
+    def over(cls, spark: SparkSession, upstream: str, root: str | None = None) -> Warehouse:
+        """A warehouse at ``root`` (default: a fresh folder under the checkpoint folder) over ``upstream`` tables."""
+        return cls(spark, root or new_run_folder(spark, "warehouse"), upstream)
 
     @classmethod
     def seeded(cls, spark: SparkSession, base_dir: str, tables: list[str], root: str | None = None) -> Warehouse:
-        """A warehouse at ``root`` (default: a fresh folder under the checkpoint folder) holding copies of ``tables`` from ``base_dir``."""
+        """A warehouse at ``root`` holding its own copies of ``tables`` from ``base_dir``."""
         wh = cls(spark, root or new_run_folder(spark, "warehouse"))
         for name in tables:
             wh.import_table(name, read_table(spark, base_dir, name))
@@ -40,20 +57,51 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
+    def _upstream_path(self, name: str) -> str | None:
+        return table_path(self.upstream, name) if self.upstream else None
+
+    def _has_own(self, name: str) -> bool:
         return lake.path_exists(self.spark, self.path(name))
 
+    def _has_upstream(self, name: str) -> bool:
+        up = self._upstream_path(name)
+        return bool(up) and lake.path_exists(self.spark, up)
+
+    def exists(self, name: str) -> bool:
+        return self._has_own(name) or self._has_upstream(name)
+
     def read(self, name: str) -> DataFrame:
-        """Read a table; star tables are read with their declared schema."""
-        reader = self.spark.read
+        """Read a table; star tables are read with their declared schema and column order."""
+        path = self.path(name) if self._has_own(name) or not self._has_upstream(name) else self._upstream_path(name)
         if name in STAR_TABLES:
-            reader = reader.schema(STAR_TABLES[name][0])
-        return reader.parquet(self.path(name))
+            schema = STAR_TABLES[name][0]
+            return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+        return self.spark.read.parquet(path)
+
+    def _own_copy(self, name: str) -> None:
+        """Copy an upstream-only table into ``root`` before writing to it in place."""
+        if not self._has_own(name) and self._has_upstream(name):
+            self.import_table(name, self.read(name))
+
+    def partitioning(self, name: str) -> list[str] | None:
+        return PARTITIONING.get(name)
+
+    def _laid_out(self, name: str, df: DataFrame) -> DataFrame:
+        """Group rows by the table's partition columns before writing.
+
+        The ``rebalance`` hint lets adaptive execution cluster each partition
+        value into few tasks (few files per month) while still splitting a
+        value that holds a large share of the rows over several tasks.
+        """
+        cols = self.partitioning(name)
+        return df.hint("rebalance", *cols) if cols else df
 
     def ensure(self, name: str, schema=None) -> None:
-        """Create table ``name`` empty if it does not exist."""
+        """Create table ``name`` empty if it exists neither in ``root`` nor upstream."""
+        if self._has_upstream(name):
+            return
         schema = schema or STAR_TABLES[name][0]
-        lake.create_if_absent(self.spark, self.path(name), schema)
+        lake.create_if_absent(self.spark, self.path(name), schema, self.partitioning(name))
 
     def conform(self, name: str, df: DataFrame) -> DataFrame:
         """``df`` in table ``name``'s column order and types, matched by name; absent columns are typed NULLs."""
@@ -74,13 +122,19 @@ class Warehouse:
         self.replace(name, self.conform(name, df) if name in STAR_TABLES else df)
 
     def replace(self, name: str, df: DataFrame) -> None:
-        lake.replace_path(self.spark, df, self.path(name), "parquet")
+        lake.replace_path(self.spark, self._laid_out(name, df), self.path(name), "parquet", partition_by=self.partitioning(name))
 
     def append(self, name: str, df: DataFrame) -> None:
+        self._own_copy(name)
         if name in STAR_TABLES:
             self.ensure(name)
             df = self.conform(name, df)
-        lake.append_path(df, self.path(name))
+        lake.append_path(self._laid_out(name, df), self.path(name), self.partitioning(name))
+
+    def overwrite_partitions(self, name: str, df: DataFrame) -> None:
+        """Replace only the partitions of table ``name`` that ``df`` (already materialized) holds rows for."""
+        self._own_copy(name)
+        lake.overwrite_partitions(self._laid_out(name, self.conform(name, df)), self.path(name), self.partitioning(name))
 
     def upsert(self, name: str, batch: DataFrame) -> DataFrame:
         """Merge ``batch`` into dimension ``name`` on its key, publish it and return it read back."""
@@ -99,7 +153,8 @@ class Warehouse:
 
     def read_as(self, name: str, like: str) -> DataFrame:
         """Read table ``name`` with the schema of star table ``like``."""
-        return self.spark.read.schema(STAR_TABLES[like][0]).parquet(self.path(name))
+        schema = STAR_TABLES[like][0]
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def append_by_name(self, name: str, like: str, batch: DataFrame) -> None:
         """Append ``batch`` to table ``name`` shaped like star table ``like``, matching columns by name.
@@ -136,8 +191,8 @@ class Warehouse:
     def staging(self, targets: list[str]):
         """Empty staging copies of ``targets`` under names unique to this load, dropped afterwards.
 
-        Each copy takes the current table's columns and types (its declared
-        schema when the table does not exist yet), without keys or checks.
+        Each copy takes the table's columns and types, without keys, checks or
+        partitioning.
         Yields a mapping of target name to staging table name. The staging
         tables are removed when the block ends, whether it succeeds or fails;
         they were created by this call, so nothing else is touched.
@@ -147,8 +202,7 @@ class Warehouse:
         made = []
         try:
             for target, staged in names.items():
-                stored = self.spark.read.parquet(self.path(target)).schema if self.exists(target) else None
-                schema = stored or STAR_TABLES[target][0]
+                schema = self.read(target).schema if self.exists(target) else STAR_TABLES[target][0]
                 lake.create_if_absent(self.spark, self.path(staged), schema)
                 made.append(staged)
             yield names

@@ -60,7 +60,14 @@ def _parent_and_name(path: str) -> tuple[str, str]:
     return parent or ".", name
 
 
-def replace_path(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
+def replace_path(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    partition_by: list[str] | None = None,
+) -> None:
     """Replace the contents of ``path`` with ``df``, never leaving it empty on failure.
 
     1. ``df`` is written completely to a staging folder beside ``path``.
@@ -71,7 +78,10 @@ def replace_path(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parq
     parent, name = _parent_and_name(path)
     token = uuid.uuid4().hex[:12]
     staging = f"{parent}/_staging/{name}-{token}"
-    df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(staging)
+    writer = df.write.format(fmt).options(**(options or {})).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(staging)
     fs, target = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     staged = jvm.org.apache.hadoop.fs.Path(staging)
@@ -113,15 +123,35 @@ def read_export(spark: SparkSession, path: str, schema, fmt: str = "parquet") ->
     return spark.read.schema(schema).parquet(path)
 
 
-def append_path(df: DataFrame, path: str) -> None:
+def append_path(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to the Parquet table at ``path``, creating it when absent. No deduplication."""
-    df.write.mode("append").parquet(path)
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
-def create_if_absent(spark: SparkSession, path: str, schema) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace only the partitions of ``path`` that ``df`` holds rows for; other partitions stay.
+
+    ``df`` must not be computed from the partitions it replaces unless it was
+    materialized first.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
+def create_if_absent(spark: SparkSession, path: str, schema, partition_by: list[str] | None = None) -> None:
     """Create an empty Parquet table with ``schema`` at ``path`` unless one exists."""
     if not path_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+        writer = spark.createDataFrame([], schema).write.mode("ignore")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
