@@ -16,7 +16,16 @@ _ROOT = Path(__file__).resolve().parent
 
 def reference_sql_files() -> dict[str, Path]:
     """Every reference statement in the package, by job name."""
-    return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
+    return {p.stem: p for p in sorted(_ROOT.rglob("*.sql")) if "." not in p.stem}
+
+
+def rows_sql_files() -> dict[str, Path]:
+    """Statements of the rows of jobs whose ids are not fixed (``<job>.rows.sql``), by job name.
+
+    Each returns the job's rows with ``id`` NULL where the job is free to
+    choose it and the kept id where it must not change.
+    """
+    return {p.name[: -len(".rows.sql")]: p for p in sorted(_ROOT.rglob("*.rows.sql"))}
 
 
 def reference_sql(name: str) -> str:
