@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 
 from aerostar.functions.expressions import month_key as month_key_expr
 from aerostar.operators import approx, cleaning, flights, history, loading, marts, performance, quality, star
-from aerostar.sources.lake import read_table
+from aerostar.plans import delays as delay_plans
+from aerostar.plans import feeds as feed_plans
+from aerostar.plans import marts as mart_plans
+from aerostar.plans.feeds import feed_airport_pairs, feed_carrier_pairs, materialize
+from aerostar.plans.warehouse import Warehouse
+from aerostar.schemas import AIRPORT_FEED_TYPES, FLIGHT_SCHEMA
+from aerostar.session import new_run_folder
+from aerostar.sinks import lake as lake_sink
+from aerostar.sources import feeds
+from aerostar.sources import lake as lake_source
+from aerostar.sources.lake import read_table, table_path
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -74,8 +84,6 @@ def cast_all_string(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed airport feed converted to its typed target; one bad value rejects the batch."""
-    from aerostar.schemas import AIRPORT_FEED_TYPES
-
     return cleaning.conform_schema(_t(spark, base_dir, "airports"), AIRPORT_FEED_TYPES)
 
 
@@ -134,15 +142,11 @@ def airline_airport_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_airport_dim(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct (airport_code, airport_name) pairs of feed airports that have an IATA code."""
-    from aerostar.plans.feeds import feed_airport_pairs
-
     return feed_airport_pairs(_t(spark, base_dir, "airports"))
 
 
 def feed_carrier_dim(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct (carrier_code, carrier_name) pairs of feed airlines that have an ICAO code."""
-    from aerostar.plans.feeds import feed_carrier_pairs
-
     return feed_carrier_pairs(_t(spark, base_dir, "airlines"))
 
 
@@ -212,8 +216,6 @@ def check_foreign_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
     """The carrier dimension after merging the delay batch's latest name per code, published and read back."""
-    from aerostar.plans.warehouse import Warehouse
-
     carriers, _ = _latest_batch_dims(spark, base_dir)
     wh = Warehouse.over(spark, base_dir)
     return wh.upsert("carrier_dim", carriers)
@@ -221,8 +223,6 @@ def upsert_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_airport(spark: SparkSession, base_dir: str) -> DataFrame:
     """The airport dimension after merging the delay batch's latest name per code, published and read back."""
-    from aerostar.plans.warehouse import Warehouse
-
     _, airports = _latest_batch_dims(spark, base_dir)
     wh = Warehouse.over(spark, base_dir)
     return wh.upsert("airport_dim", airports)
@@ -230,8 +230,6 @@ def upsert_airport(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """The time dimension after merging the delay batch's months, published and read back."""
-    from aerostar.plans.warehouse import Warehouse
-
     months = star.batch_months(_clean(spark, base_dir))
     wh = Warehouse.over(spark, base_dir)
     return wh.upsert("time_dim", months)
@@ -246,8 +244,6 @@ def assign_fact_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact table after appending the delay batch with fresh ids, read back."""
-    from aerostar.plans.warehouse import Warehouse
-
     wh = Warehouse.over(spark, base_dir)
     wh.append_facts(star.fact_batch(_clean(spark, base_dir)))
     return wh.read("ot_delay_fact")
@@ -327,11 +323,8 @@ def airport_daily_departures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parquet_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The flights lake object, read as an optional input."""
-    from aerostar.sources.lake import parquet_scan as scan, table_path
-
-    df = scan(spark, table_path(base_dir, "flights"), optional=True)
+    df = lake_source.parquet_scan(spark, table_path(base_dir, "flights"), optional=True)
     if df is None:
-        from aerostar.schemas import FLIGHT_SCHEMA
 
         return spark.createDataFrame([], FLIGHT_SCHEMA)
     return df
@@ -339,45 +332,30 @@ def parquet_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parquet_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the airport feed to a lake path twice, the second time from the path's own rows, and read it back."""
-    from aerostar.session import new_run_folder
-    from aerostar.sinks.lake import parquet_overwrite as overwrite
-
     path = f"{new_run_folder(spark, 'lake')}/airports"
-    overwrite(spark, _t(spark, base_dir, "airports"), path)
-    return overwrite(spark, spark.read.parquet(path), path)
+    lake_sink.parquet_overwrite(spark, _t(spark, base_dir, "airports"), path)
+    return lake_sink.parquet_overwrite(spark, spark.read.parquet(path), path)
 
 
 def lake_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the flights table as CSV with a header and read the export back with the flights schema."""
-    from aerostar.schemas import FLIGHT_SCHEMA
-    from aerostar.session import new_run_folder
-    from aerostar.sinks.lake import lake_export as export, read_export
-
     path = f"{new_run_folder(spark, 'lake')}/flights_csv"
-    export(spark, _t(spark, base_dir, "flights"), path, "csv")
-    return read_export(spark, path, FLIGHT_SCHEMA, "csv")
+    lake_sink.lake_export(spark, _t(spark, base_dir, "flights"), path, "csv")
+    return lake_sink.read_export(spark, path, FLIGHT_SCHEMA, "csv")
 
 
 def flight_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the flight records to a flight table, created when absent, and read the table back."""
-    from aerostar.plans.warehouse import Warehouse
-    from aerostar.schemas import FLIGHT_SCHEMA
-    from aerostar.session import new_run_folder
-    from aerostar.sinks.lake import append_path, create_if_absent
-
     wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
     path = wh.path("flight_data")
-    create_if_absent(spark, path, FLIGHT_SCHEMA)
+    lake_sink.create_if_absent(spark, path, FLIGHT_SCHEMA)
     batch = _t(spark, base_dir, "flights").select(*[F.col(f.name).cast(f.dataType) for f in FLIGHT_SCHEMA.fields])
-    append_path(batch, path)
+    lake_sink.append_path(batch, path)
     return spark.read.schema(FLIGHT_SCHEMA).parquet(path)
 
 
 def bulk_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the cleaned delay batch, by column name, to an empty staging copy of the fact table."""
-    from aerostar.plans.feeds import materialize
-    from aerostar.plans.warehouse import Warehouse
-
     wh = Warehouse(spark, _new_root(spark))
     batch = star.fact_batch(_clean(spark, base_dir))
     with wh.staging(["ot_delay_fact"]) as names:
@@ -388,9 +366,6 @@ def bulk_append(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create staging copies of the four star tables, describe them, then drop them."""
-    from aerostar.plans.feeds import materialize
-    from aerostar.plans.warehouse import Warehouse
-
     targets = ["carrier_dim", "airport_dim", "time_dim", "ot_delay_fact"]
     wh = Warehouse.over(spark, base_dir)
     with wh.staging(targets) as names:
@@ -398,7 +373,6 @@ def stage_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _new_root(spark: SparkSession) -> str:
-    from aerostar.session import new_run_folder
 
     return new_run_folder(spark, "warehouse")
 
@@ -408,40 +382,27 @@ def _new_root(spark: SparkSession) -> str:
 
 def feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Airline feed envelopes as one row per record with the columns Name, Code, ICAO and Country."""
-    from aerostar.sources import feeds
-
     return feeds.feed_rows(_t(spark, base_dir, "api_responses"), ["Name", "Code", "ICAO", "Country"], "airlines")
 
 
 def stringify_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Airport feed values spelled the way Python prints them."""
-    from aerostar.sources import feeds
-
     return feeds.stringify_feed(_t(spark, base_dir, "api_responses"), "airports")
 
 
 def snapshot_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Airline snapshot lines parsed into columns, with unparseable lines reported."""
-    from aerostar.sources import feeds
-
     return feeds.snapshot_scan(_t(spark, base_dir, "airline_snapshots"))
 
 
 def feeds_to_lake(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the stored airport and airline responses in a fresh lake folder and read the landed rows back."""
-    from aerostar.plans import feeds as feed_plans
-    from aerostar.session import new_run_folder
-
     path = f"{new_run_folder(spark, 'lake')}/feeds"
     return feed_plans.feeds_to_lake(spark, _t(spark, base_dir, "api_responses"), path)
 
 
 def lake_to_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh carrier_dim and airport_dim from the landed feeds; returns the check violations."""
-    from aerostar.plans import feeds as feed_plans
-    from aerostar.plans.warehouse import Warehouse
-    from aerostar.sources.lake import table_path
-
     wh = Warehouse.over(spark, base_dir)
     airports, airlines = feed_plans.read_optional_feeds(spark, table_path(base_dir, "airports"), table_path(base_dir, "airlines"))
     return feed_plans.lake_to_dimensions(wh, airports, airlines)
@@ -449,10 +410,6 @@ def lake_to_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lake_to_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the landed feeds as all-string warehouse tables; returns the rows appended."""
-    from aerostar.plans import feeds as feed_plans
-    from aerostar.plans.warehouse import Warehouse
-    from aerostar.sources.lake import table_path
-
     wh = Warehouse(spark, _new_root(spark))
     airports, airlines = feed_plans.read_optional_feeds(spark, table_path(base_dir, "airports"), table_path(base_dir, "airlines"))
     return feed_plans.lake_to_staging(wh, airports, airlines)
@@ -460,9 +417,6 @@ def lake_to_staging(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compute, replace and read back the three country marts."""
-    from aerostar.plans import marts as mart_plans
-    from aerostar.plans.warehouse import Warehouse
-
     wh = Warehouse(spark, _new_root(spark))
     return mart_plans.publish_marts(wh, _t(spark, base_dir, "airports"), _t(spark, base_dir, "airlines"))
 
@@ -474,27 +428,18 @@ STAR = ["carrier_dim", "airport_dim", "time_dim", "ot_delay_fact"]
 
 def delays_to_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the delay file into a copy of the star, all or nothing; returns the check violations."""
-    from aerostar.plans import delays as delay_plans
-    from aerostar.plans.warehouse import Warehouse
-
     wh = Warehouse.over(spark, base_dir)
     return delay_plans.delays_to_warehouse(wh, _t(spark, base_dir, "delay_causes"))
 
 
 def delays_merge_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the delay file into a copy of the star; returns the fact table after the merge."""
-    from aerostar.plans import delays as delay_plans
-    from aerostar.plans.warehouse import Warehouse
-
     wh = Warehouse.over(spark, base_dir)
     return delay_plans.delays_merge_load(wh, _t(spark, base_dir, "delay_causes"))
 
 
 def delays_resume_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append every delivered file's cleaned facts to a fresh lake fact folder, file by file."""
-    from aerostar.plans import delays as delay_plans
-    from aerostar.session import new_run_folder
-
     root = new_run_folder(spark, "lake")
     return delay_plans.delays_resume_load(spark, _t(spark, base_dir, "delay_causes"), f"{root}/facts", f"{root}/facts_ledger")
 
