@@ -129,28 +129,40 @@ def _conversion(c, dtype: T.DataType):
     return value, bad
 
 
-def conform_schema(df: DataFrame, target: T.StructType) -> DataFrame:
+def conform_schema(df: DataFrame, target: T.StructType, eager: bool = False) -> DataFrame:
     """Convert text columns to ``target``'s types; one bad value rejects the whole batch.
 
     Values convert by their decimal text: surrounding spaces, words and
     fractions for integer columns are rejected. Target columns the input lacks
-    become typed NULLs. The check is one aggregation pass over the batch; when
-    it finds a bad value a ``ValueError`` is raised and nothing is returned.
+    become typed NULLs.
+
+    By default the check runs in the same pass as the conversion: a filter
+    that raises on the first bad value, which Spark keeps however the result
+    is projected, so any action or write over the result fails as a whole and
+    nothing is committed. With ``eager`` the batch is checked first by one
+    aggregation pass and a ``ValueError`` listing the bad counts per column is
+    raised before anything is returned.
     """
     values, flags = [], []
     for f in target.fields:
         if f.name in df.columns:
             value, bad = _conversion(F.col(f"`{f.name}`"), f.dataType)
             values.append(value.alias(f.name))
-            flags.append(F.count_if(bad).alias(f.name))
+            flags.append((f.name, bad))
         else:
             values.append(F.lit(None).cast(f.dataType).alias(f.name))
-    if flags:
-        counts = df.agg(*flags).first().asDict()
-        bad = {k: v for k, v in counts.items() if v}
-        if bad:
-            raise ValueError(f"batch rejected, values that do not convert: {bad}")
-    return df.select(*values)
+    if eager:
+        if flags:
+            counts = df.agg(*[F.count_if(bad).alias(name) for name, bad in flags]).first().asDict()
+            rejected = {k: v for k, v in counts.items() if v}
+            if rejected:
+                raise ValueError(f"batch rejected, values that do not convert: {rejected}")
+        return df.select(*values)
+    guard = F.lit(True)
+    for name, bad in reversed(flags):
+        message = F.concat(F.lit(f"batch rejected: column {name} holds a value that does not convert: "), F.col(f"`{name}`").cast("string"))
+        guard = F.when(bad, F.raise_error(message).cast("boolean")).otherwise(guard)
+    return df.filter(guard).select(*values)
 
 
 def preview(df: DataFrame, rows: int = 20) -> DataFrame:

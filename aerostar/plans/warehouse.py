@@ -78,10 +78,8 @@ class Warehouse:
             return self.spark.read.schema(schema).parquet(path).select(*schema.names)
         return self.spark.read.parquet(path)
 
-    def _own_copy(self, name: str) -> None:
-        """Copy an upstream-only table into ``root`` before writing to it in place."""
-        if not self._has_own(name) and self._has_upstream(name):
-            self.import_table(name, self.read(name))
+    def _upstream_only(self, name: str) -> bool:
+        return not self._has_own(name) and self._has_upstream(name)
 
     def partitioning(self, name: str) -> list[str] | None:
         return PARTITIONING.get(name)
@@ -125,16 +123,32 @@ class Warehouse:
         lake.replace_path(self.spark, self._laid_out(name, df), self.path(name), "parquet", partition_by=self.partitioning(name))
 
     def append(self, name: str, df: DataFrame) -> None:
-        self._own_copy(name)
         if name in STAR_TABLES:
-            self.ensure(name)
             df = self.conform(name, df)
+        if self._upstream_only(name):
+            # First write: publish upstream rows plus the new ones as this warehouse's own version.
+            self.replace(name, self.read(name).unionByName(df))
+            return
+        if name in STAR_TABLES:
+            self.ensure(name)
         lake.append_path(self._laid_out(name, df), self.path(name), self.partitioning(name))
 
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
         """Replace only the partitions of table ``name`` that ``df`` (already materialized) holds rows for."""
-        self._own_copy(name)
-        lake.overwrite_partitions(self._laid_out(name, self.conform(name, df)), self.path(name), self.partitioning(name))
+        df = self.conform(name, df)
+        cols = self.partitioning(name)
+        if self._upstream_only(name):
+            # First write: keep the upstream rows of other partitions and publish them with ``df``.
+            current = self.read(name)
+            parts = df.select(*cols).distinct()
+            cond = None
+            for c in cols:
+                term = current[c].eqNullSafe(parts[c])
+                cond = term if cond is None else cond & term
+            kept = current.join(parts, cond, "left_anti")
+            self.replace(name, kept.unionByName(df))
+            return
+        lake.overwrite_partitions(self._laid_out(name, df), self.path(name), cols)
 
     def upsert(self, name: str, batch: DataFrame) -> DataFrame:
         """Merge ``batch`` into dimension ``name`` on its key, publish it and return it read back."""

@@ -95,7 +95,11 @@ def test_conform_schema_converts_and_rejects(spark):
     for bad_lat, bad_alt in ((" 40.6", "13"), ("north", "13"), ("40.6", "12.5"), ("40.6", "99999999999")):
         bad = good.withColumn("lat", F.lit(bad_lat)).withColumn("alt", F.lit(bad_alt))
         with pytest.raises(ValueError, match="rejected"):
-            cleaning.conform_schema(bad, AIRPORT_FEED_TYPES)
+            cleaning.conform_schema(bad, AIRPORT_FEED_TYPES, eager=True)
+        with pytest.raises(Exception, match="rejected"):
+            cleaning.conform_schema(bad, AIRPORT_FEED_TYPES).collect()
+        with pytest.raises(Exception, match="rejected"):
+            cleaning.conform_schema(bad, AIRPORT_FEED_TYPES).select("name").collect()
 
 
 def test_conform_schema_fills_absent_columns(spark):
