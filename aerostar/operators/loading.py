@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostar.session import ensure_checkpoint_dir
+from aerostar.session import materialize as write_and_read
 
 
 def latest_name_per_code(rows: DataFrame, code: str, name: str, order: str = "loaded_at") -> DataFrame:
@@ -55,13 +55,12 @@ def assign_ids(batch: DataFrame, start_after: int, column: str = "id", materiali
     ``monotonically_increasing_id`` and each partition's offset from a tiny
     per-partition count (one row per partition, so broadcasting it is bounded
     by the partition count, not the data). No global sort or single-partition
-    window is involved. The batch is checkpointed first so that a recomputed
-    task after an executor loss sees the same rows in the same order and
-    gives them the same ids.
+    window is involved. The batch is first written to the shared checkpoint
+    folder and read back, so that a recomputed task after an executor loss
+    sees the same rows in the same order and gives them the same ids.
     """
     if materialize:
-        ensure_checkpoint_dir(batch.sparkSession)
-        batch = batch.checkpoint(eager=True)
+        batch = write_and_read(batch, "numbered")
     low_bits = (1 << 33) - 1
     positioned = batch.withColumn("_mid", F.monotonically_increasing_id()).select(
         "*",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerostar.operators import cleaning, loading, quality
 from aerostar.plans.warehouse import Warehouse
-from aerostar.session import ensure_checkpoint_dir
+from aerostar.session import materialize as write_and_read
 from aerostar.sources import feeds as feed_sources
 from aerostar.sources.lake import parquet_scan
 
@@ -46,8 +46,7 @@ def dimension_violations(batch_pairs: DataFrame, current: DataFrame, code: str,
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return write_and_read(df)
 
 
 def lake_to_dimensions(warehouse: Warehouse, airports: DataFrame | None, airlines: DataFrame | None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution with skew splitting, UTC
 # session time, exact (ANSI) arithmetic and casts, and streaming state kept in
@@ -62,6 +62,21 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet folder under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, so a lost executor
+    recomputes from the written files rather than from the sources, and reused
+    results are computed once. Unlike an RDD checkpoint, the result keeps
+    file statistics that adaptive execution uses to size joins. A recomputed
+    task of the result reads the same rows in the same order.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable by registering the shared folder."""
     root = checkpoint_root(spark)
