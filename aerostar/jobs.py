@@ -20,7 +20,7 @@ from aerostar.plans import feeds as feed_plans
 from aerostar.plans import marts as mart_plans
 from aerostar.plans.feeds import feed_airport_pairs, feed_carrier_pairs, materialize
 from aerostar.plans.warehouse import Warehouse
-from aerostar.schemas import AIRPORT_FEED_TYPES, FLIGHT_SCHEMA
+from aerostar.schemas import AIRPORT_FEED_TYPES, FLIGHT_SCHEMA, WAREHOUSE_TABLES
 from aerostar.session import new_run_folder
 from aerostar.sinks import lake as lake_sink
 from aerostar.sources import feeds
@@ -455,3 +455,29 @@ def late_cause_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def airport_feed_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Warehouse airports matched against the airport feed's IATA codes."""
     return quality.airport_feed_coverage(_t(spark, base_dir, "airport_dim"), _t(spark, base_dir, "airports"))
+
+
+def json_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The airport directory responses flattened to one row per listed airport, nested objects as dotted columns."""
+    return feeds.json_flatten(_t(spark, base_dir, "api_responses"), "airport_directory", "airports")
+
+
+def flatten_filter_save(spark: SparkSession, base_dir: str, column: str = "country_name", value: str | None = None) -> DataFrame:
+    """Flatten the airport directory, land it, keep the airports of one country and save them.
+
+    Without a value the most frequent non-NULL country of the flattened rows
+    is used.
+    """
+    responses = _t(spark, base_dir, "api_responses")
+    if value is None:
+        flat = feeds.json_flatten(responses, "airport_directory", "airports")
+        top = flat.filter(F.col(column).isNotNull()).groupBy(column).count().orderBy(F.desc("count"), F.asc(column)).first()
+        value = top[column] if top else ""
+    root = new_run_folder(spark, "lake")
+    return feed_plans.flatten_filter_save(spark, responses, root, "airport_directory", "airports", column, value)
+
+
+def ensure_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Create the flight, star and mart tables that do not exist yet over the given tables, and describe all eight."""
+    wh = Warehouse.over(spark, base_dir)
+    return wh.ensure_tables(WAREHOUSE_TABLES)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerostar.operators import cleaning, loading, quality
 from aerostar.plans.warehouse import Warehouse
 from aerostar.session import materialize as write_and_read
+from aerostar.sinks import lake as lake_sink
 from aerostar.sources import feeds as feed_sources
 from aerostar.sources.lake import parquet_scan
 
@@ -137,3 +138,19 @@ def read_landed(spark: SparkSession, lake_path: str) -> DataFrame:
 def read_optional_feeds(spark: SparkSession, airports_path: str, airlines_path: str) -> tuple[DataFrame | None, DataFrame | None]:
     """Both landed feeds, each ``None`` when its path does not exist."""
     return parquet_scan(spark, airports_path, optional=True), parquet_scan(spark, airlines_path, optional=True)
+
+
+def flatten_filter_save(
+    spark: SparkSession, responses: DataFrame, lake_root: str, feed: str, record_path: str | None, column: str, value
+) -> DataFrame:
+    """Flatten a feed, land it in the lake, read it back, keep rows whose ``column`` equals ``value`` and save them.
+
+    The flattened rows are exported as Parquet to ``<lake_root>/flattened``,
+    read back as a lake object, filtered exactly (NULL never matches) and
+    written to ``<lake_root>/filtered``, which is returned read back.
+    """
+    flat = feed_sources.json_flatten(responses, feed, record_path)
+    lake_sink.lake_export(spark, flat, f"{lake_root}/flattened", "parquet")
+    landed = parquet_scan(spark, f"{lake_root}/flattened")
+    kept = cleaning.filter_equals(landed, column, value)
+    return lake_sink.parquet_overwrite(spark, kept, f"{lake_root}/filtered")

@@ -201,6 +201,26 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def ensure_tables(self, tables: dict[str, object]) -> DataFrame:
+        """Create every table of ``tables`` (name to schema) that does not exist yet, and describe them all.
+
+        Returns one row per column: ``table_name, column_name, data_type, position, rows``.
+        """
+        parts = []
+        for name, schema in tables.items():
+            self.ensure(name, schema)
+            table = self.read(name) if name in STAR_TABLES else self.spark.read.schema(schema).parquet(self.path(name))
+            rows = table.count()
+            meta = self.spark.createDataFrame(
+                [(name, f.name, f.dataType.simpleString(), i + 1) for i, f in enumerate(table.schema.fields)],
+                "table_name string, column_name string, data_type string, position int",
+            )
+            parts.append(meta.withColumn("rows", F.lit(rows).cast("long")))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     @contextmanager
     def staging(self, targets: list[str]):
         """Empty staging copies of ``targets`` under names unique to this load, dropped afterwards.

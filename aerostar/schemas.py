@@ -126,6 +126,18 @@ STAR_TABLES = {
     "ot_delay_fact": (FACT_SCHEMA, "id"),
 }
 
+# Every table the warehouse holds: flight records, the star schema and the country marts.
+WAREHOUSE_TABLES = {
+    "flight_data": FLIGHT_SCHEMA,
+    "carrier_dim": CARRIER_DIM_SCHEMA,
+    "airport_dim": AIRPORT_DIM_SCHEMA,
+    "time_dim": TIME_DIM_SCHEMA,
+    "ot_delay_fact": FACT_SCHEMA,
+    "airports_per_country": MART_COUNT_SCHEMA,
+    "airlines_per_country": MART_COUNT_SCHEMA,
+    "avg_airlines_per_airport": MART_RATIO_SCHEMA,
+}
+
 # Allowed ranges of the month dimension, bounds included.
 YEAR_RANGE = (1000, 9999)
 MONTH_RANGE = (1, 12)

@@ -207,3 +207,57 @@ def snapshot_scan(snapshots: DataFrame, fields: list[str] | None = None) -> Data
     bad = F.col("_r").isNull() | F.col("_r._corrupt").isNotNull()
     cols = [F.when(~bad, F.col(f"_r.`{c}`")).alias(c) for c in fields]
     return parsed.select("version", *cols, F.when(bad, F.col("rows")).alias("corrupt_record"))
+
+
+def infer_json_schema(df: DataFrame, column: str = "body") -> T.DataType | None:
+    """The merged schema of every JSON document in ``column``, found in one distributed aggregate.
+
+    Each document is parsed to a variant and the per-row schemas are merged
+    by ``schema_of_variant_agg`` (partially in each task). Object keys come
+    out sorted by name. Returns None when no document parses.
+    """
+    text = df.agg(F.schema_of_variant_agg(F.try_parse_json(F.col(column)))).first()[0]
+    if not text:
+        return None
+    ddl = text.replace("OBJECT<", "STRUCT<")
+    return df.sparkSession.createDataFrame([], f"doc {ddl}").schema["doc"].dataType
+
+
+def flattened_columns(dtype: T.DataType, source: str, prefix: str = "") -> list:
+    """Select expressions for the leaves of ``dtype``: nested objects become dot-named columns, lists stay whole."""
+    if not isinstance(dtype, T.StructType):
+        return [F.col(source).alias(prefix or "value")]
+    cols = []
+    for f in dtype.fields:
+        name = f"{prefix}.{f.name}" if prefix else f.name
+        path = f"{source}.`{f.name}`"
+        if isinstance(f.dataType, T.StructType):
+            cols.extend(flattened_columns(f.dataType, path, name))
+        else:
+            cols.append(F.col(path).alias(name))
+    return cols
+
+
+def json_flatten(responses: DataFrame, feed: str, record_path: str | None = None) -> DataFrame:
+    """Successful responses of ``feed`` flattened into columns.
+
+    Without ``record_path`` each response gives one row: nested objects
+    become dot-named columns (``links.next``) and lists stay whole. With
+    ``record_path`` (a top-level list such as ``airports``) each element of
+    that list gives one row, flattened the same way, with ``pos`` its
+    position. Responses whose body is not a JSON object give no rows.
+    """
+    ok = ok_responses(responses, [feed]).select("response_id", "body")
+    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json("body")).startswith("OBJECT"), F.lit(False))
+    ok = ok.filter(is_object)
+    schema = infer_json_schema(ok, "body")
+    if not isinstance(schema, T.StructType):
+        return ok.sparkSession.createDataFrame([], "response_id bigint")
+    parsed = ok.select("response_id", F.from_json("body", schema).alias("_doc"))
+    if record_path is None:
+        return parsed.select("response_id", *flattened_columns(schema, "_doc"))
+    field = schema[record_path].dataType
+    if not isinstance(field, T.ArrayType):
+        raise ValueError(f"{record_path!r} is not a list in the {feed} responses")
+    records = parsed.select("response_id", F.posexplode(f"_doc.`{record_path}`").alias("pos", "_rec"))
+    return records.select("response_id", F.col("pos").cast("int"), *flattened_columns(field.elementType, "_rec"))

@@ -188,3 +188,59 @@ def test_lake_to_dimensions_all_or_nothing(spark, scratch):
 def test_landed_fields_with_only_null_values(spark):
     df = responses(spark, [("airports", 200, '{"rows": [{"a": null}, {"a": null}]}')])
     assert [(r.pos, r.value) for r in feeds.landed_fields(df).orderBy("pos").collect()] == [(0, None), (1, None)]
+
+
+def test_json_flatten_without_record_path(spark):
+    df = responses(spark, [("airport_directory", 200, '{"items": [{"a": 1}], "links": {"next": "u"}}'),
+                           ("airport_directory", 200, "not json")])
+    out = feeds.json_flatten(df, "airport_directory")
+    assert out.columns == ["response_id", "items", "links.next"]
+    rows = out.collect()
+    assert len(rows) == 1
+    assert rows[0]["links.next"] == "u" and [r.a for r in rows[0]["items"]] == [1]
+
+
+def test_json_flatten_matches_a_python_walk(spark, sf001):
+    import json
+
+    resp = spark.read.parquet(sf001 + "/api_responses.parquet")
+    out = feeds.json_flatten(resp, "airport_directory", "airports").collect()
+    expected = {}
+    for r in resp.filter("feed = 'airport_directory' AND http_status = 200").collect():
+        try:
+            doc = json.loads(r.body)
+        except ValueError:
+            continue
+        for pos, rec in enumerate(doc.get("airports") or []):
+            expected[(r.response_id, pos)] = rec
+    assert {(r.response_id, r.pos) for r in out} == set(expected)
+    for r in out:
+        rec = expected[(r.response_id, r.pos)]
+        assert r.airport_code == rec.get("airport_code")
+        loc = rec.get("location") or {}
+        lat = r["location.latitude"]
+        assert (lat is None and loc.get("latitude") is None) or float(lat) == loc.get("latitude")
+        assert len(r.runways or []) == len(rec.get("runways") or [])
+
+
+def test_flatten_filter_save_keeps_one_country(spark, scratch, sf001):
+    resp = spark.read.parquet(sf001 + "/api_responses.parquet")
+    flat = feeds.json_flatten(resp, "airport_directory", "airports")
+    country = flat.filter("country_name IS NOT NULL").first().country_name
+    out = feed_plans.flatten_filter_save(spark, resp, scratch + "/lake", "airport_directory", "airports", "country_name", country)
+    assert out.count() == flat.filter(F.col("country_name") == country).count()
+    assert {r.country_name for r in out.collect()} == {country}
+
+
+def test_ensure_tables_creates_missing_ones_once(spark, scratch, sf001):
+    from aerostar.plans.warehouse import Warehouse
+    from aerostar.schemas import WAREHOUSE_TABLES
+
+    wh = Warehouse.over(spark, sf001, scratch + "/wh")
+    first = wh.ensure_tables(WAREHOUSE_TABLES).collect()
+    second = wh.ensure_tables(WAREHOUSE_TABLES).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    tables = {r.table_name: r.rows for r in first}
+    assert set(tables) == set(WAREHOUSE_TABLES)
+    assert tables["flight_data"] == 0 and tables["airports_per_country"] == 0
+    assert tables["ot_delay_fact"] == spark.read.parquet(sf001 + "/ot_delay_fact.parquet").count()
