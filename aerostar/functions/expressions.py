@@ -83,8 +83,3 @@ def calendar_date(year: Column | str, month: Column | str, day: Column | str) ->
     d = F.col(day) if isinstance(day, str) else day
     ok = is_calendar_date(y, m, d)
     return F.when(ok, F.make_date(F.when(ok, y).otherwise(2000), F.when(ok, m).otherwise(1), F.when(ok, d).otherwise(1)))
-
-
-def greatest_row(*cols: str) -> Column:
-    """A struct whose maximum picks the wanted row: fields compare in order, NULL lowest, NaN highest."""
-    return F.struct(*[F.col(c) for c in cols])

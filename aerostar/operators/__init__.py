@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: cleaning, marts, star split, checks, loading and reports."""

@@ -82,15 +82,6 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").alias(mapping.get(c, c)) for c in df.columns])
 
 
-# Warehouse names of the feed and delay file codes.
-WAREHOUSE_NAMES = {
-    "carrier": "carrier_code",
-    "airport": "airport_code",
-    "icao": "carrier_code",
-    "iata": "airport_code",
-}
-
-
 def cast_all_string(df: DataFrame) -> DataFrame:
     """Every column as a string; NULL stays NULL and timestamps become UTC text."""
     out = []
@@ -171,7 +162,6 @@ def preview(df: DataFrame, rows: int = 20) -> DataFrame:
 
 
 __all__ = [
-    "WAREHOUSE_NAMES",
     "cast_all_string",
     "clean_delays",
     "clean_delays_keep",

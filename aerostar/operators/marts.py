@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from aerostar.functions.expressions import count_ratio, to_int_checked
 
-MART_NAMES = ["airports_per_country", "airlines_per_country", "avg_airlines_per_airport"]
-
-
 def _require_country(df: DataFrame, what: str) -> None:
     if "country" not in df.columns:
         raise ValueError(f"{what} has no 'country' column")
@@ -159,24 +156,3 @@ def airline_airport_pairs(airlines: DataFrame, airports: DataFrame, salt_buckets
         "alt",
         "airport_fetched_at",
     )
-
-
-def marts_frame(airlines: DataFrame, airports: DataFrame) -> DataFrame:
-    """The three marts as one labelled frame with 32-bit counts.
-
-    Columns: ``mart, country, count, airlines_count, airports_count,
-    avg_airlines_per_airport``; a column a mart lacks is NULL.
-    """
-    ap = mart_casts(airports_per_country(airports))
-    al = mart_casts(airlines_per_country(airlines))
-    ratio = avg_airlines_per_airport(airlines, airports)
-    null_int = F.lit(None).cast("int")
-    null_double = F.lit(None).cast("double")
-    return (
-        ap.select(F.lit("airports_per_country").alias("mart"), "country", "count",
-                  null_int.alias("airlines_count"), null_int.alias("airports_count"), null_double.alias("avg_airlines_per_airport"))
-        .unionByName(al.select(F.lit("airlines_per_country").alias("mart"), "country", "count",
-                               null_int.alias("airlines_count"), null_int.alias("airports_count"), null_double.alias("avg_airlines_per_airport")))
-        .unionByName(ratio.select(F.lit("avg_airlines_per_airport").alias("mart"), "country", null_int.alias("count"),
-                                  "airlines_count", "airports_count", "avg_airlines_per_airport"))
-    )

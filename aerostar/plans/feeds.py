@@ -12,9 +12,6 @@ from aerostar.sinks import lake as lake_sink
 from aerostar.sources import feeds as feed_sources
 from aerostar.sources.lake import parquet_scan
 
-VIOLATION_COLUMNS = ["check", "table_name", "value", "rows"]
-
-
 def feed_airport_pairs(airports: DataFrame) -> DataFrame:
     """Distinct (airport_code, airport_name) of feed airports with a non-NULL IATA code, values as given."""
     renamed = cleaning.rename_columns(airports.select("iata", "name"), {"iata": "airport_code", "name": "airport_name"})

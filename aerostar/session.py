@@ -75,10 +75,3 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     path = new_run_folder(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable by registering the shared folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)

@@ -1,0 +1 @@
+"""Readers: lake objects, delimited text, stored feed responses and JDBC tables."""
