@@ -14,23 +14,29 @@ from aerostar.schemas import FACT_SCHEMA, MEASURES, MONTH_RANGE, YEAR_RANGE
 from aerostar.sinks import lake
 
 
-def delay_batch_violations(clean: DataFrame, carrier_dim: DataFrame, airport_dim: DataFrame) -> DataFrame:
-    """All checks of a cleaned delay batch: ``check, table_name, value, rows``."""
-    carriers = clean.select(F.col("carrier").alias("carrier_code"), "carrier_name")
-    airports = clean.select(F.col("airport").alias("airport_code"), "airport_name")
-    months = clean.select("year", "month").distinct()
+def delay_batch_violations(
+    carriers: DataFrame, airports: DataFrame, months: DataFrame, carrier_dim: DataFrame, airport_dim: DataFrame,
+    check_names: bool = True,
+) -> DataFrame:
+    """All checks of a delay batch's dimension rows: ``check, table_name, value, rows``.
+
+    ``carriers`` and ``airports`` are the batch's (code, name) pairs and
+    ``months`` its distinct (year, month). With ``check_names`` false the
+    uniqueness of names across codes is not checked.
+    """
     bad_months = quality.range_violations(months).groupBy(month_key().alias("id")).agg(F.count(F.lit(1)).alias("rows"))
     rng = bad_months.select(
         F.lit("range").alias("check"), F.lit("time_dim").alias("table_name"), F.col("id").cast("string").alias("value"), "rows"
     )
-    return (
-        dimension_violations(carriers, carrier_dim, "carrier_code", "carrier_name", "carrier_dim")
-        .unionByName(dimension_violations(airports, airport_dim, "airport_code", "airport_name", "airport_dim"))
-        .unionByName(rng)
+    checks = dimension_violations(carriers, carrier_dim, "carrier_code", "carrier_name", "carrier_dim").unionByName(
+        dimension_violations(airports, airport_dim, "airport_code", "airport_name", "airport_dim")
     )
+    if not check_names:
+        checks = checks.filter(F.col("check") != "unique")
+    return checks.unionByName(rng)
 
 
-def delays_to_warehouse(warehouse: Warehouse, delays: DataFrame) -> DataFrame:
+def delays_to_warehouse(warehouse: Warehouse, delays: DataFrame, latest_names: bool = False, check_names: bool = True) -> DataFrame:
     """Load one delay file into the star schema, all or nothing.
 
     The batch is cleaned (21 columns, no NULL or NaN) and materialized once.
@@ -39,20 +45,35 @@ def delays_to_warehouse(warehouse: Warehouse, delays: DataFrame) -> DataFrame:
     the carrier, airport and time dimensions are upserted, then every batch
     row is appended as a fact with a fresh id, and the (empty) violations are
     returned. A rerun appends the facts again.
+
+    By default a code delivered with two names is a violation. With
+    ``latest_names`` each code takes the name of its latest-loaded row
+    instead (ties to the greatest name); with ``check_names`` false a name
+    shared by several codes is accepted.
     """
     for t in ("carrier_dim", "airport_dim", "time_dim", "ot_delay_fact"):
         warehouse.ensure(t)
-    clean = materialize(cleaning.clean_delays(delays))
+    clean = materialize(cleaning.clean_delays_keep(delays, ["loaded_at"]))
+    if latest_names:
+        carriers = loading.latest_name_per_code(clean, "carrier", "carrier_name")
+        airports = loading.latest_name_per_code(clean, "airport", "airport_name")
+    else:
+        carriers = star.carrier_pairs(clean)
+        airports = star.airport_pairs(clean)
+    carriers = carriers.select(F.col("carrier").alias("carrier_code"), "carrier_name")
+    airports = airports.select(F.col("airport").alias("airport_code"), "airport_name")
+    months = star.batch_months(clean)
     violations = materialize(
-        delay_batch_violations(clean, warehouse.read("carrier_dim"), warehouse.read("airport_dim"))
+        delay_batch_violations(
+            carriers, airports, months.select("year", "month"), warehouse.read("carrier_dim"), warehouse.read("airport_dim"),
+            check_names,
+        )
     )
     if not violations.isEmpty():
         return violations
-    carriers = star.carrier_pairs(clean).select(F.col("carrier").alias("carrier_code"), "carrier_name")
-    airports = star.airport_pairs(clean).select(F.col("airport").alias("airport_code"), "airport_name")
     warehouse.replace("carrier_dim", materialize(loading.replace_codes(warehouse.read("carrier_dim"), carriers, "carrier_code")))
     warehouse.replace("airport_dim", materialize(loading.replace_codes(warehouse.read("airport_dim"), airports, "airport_code")))
-    warehouse.upsert("time_dim", star.batch_months(clean))
+    warehouse.upsert("time_dim", months)
     warehouse.append_facts(star.fact_batch(clean))
     return violations
 

@@ -206,3 +206,14 @@ def test_file_batches_bound_rows_and_keep_order():
     assert delay_plans.file_batches(files, 10, 100) == [["a", "b"], ["c"], ["d", "e"]]
     assert delay_plans.file_batches(files, 1000, 2) == [["a", "b"], ["c", "d"], ["e"]]
     assert delay_plans.file_batches([], 10, 10) == []
+
+
+def test_delays_to_warehouse_can_take_the_latest_name(spark, scratch):
+    wh = fresh_warehouse(spark, scratch)
+    old = with_loaded_at(delays(spark, [delay_row(carrier_name="Old")]), "2024-01-01 00:00:00")
+    new = with_loaded_at(delays(spark, [delay_row(carrier_name="New", airport="LGA", airport_name="LaGuardia")]), "2024-03-01 00:00:00")
+    batch = old.unionByName(new)
+    assert delay_plans.delays_to_warehouse(wh, batch).count() == 1
+    assert delay_plans.delays_to_warehouse(wh, batch, latest_names=True).count() == 0
+    assert [tuple(r) for r in wh.read("carrier_dim").collect()] == [("AA", "New")]
+    assert wh.read("ot_delay_fact").count() == 2
