@@ -209,3 +209,17 @@ def test_mart_casts_overflow_raises(spark):
 def test_nan_is_not_null(spark):
     df = spark.createDataFrame([(float("nan"),)], "x double")
     assert math.isnan(df.first().x)
+
+
+def test_utc_text_does_not_depend_on_the_session_zone(spark):
+    epoch = 1720000000  # 2024-07-03 09:46:40 UTC
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    texts = []
+    try:
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            df = spark.range(1).select(F.timestamp_seconds(F.lit(epoch)).alias("ts"))
+            texts.append(df.select(utc_text("ts").alias("a")).first().a)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert texts == ["2024-07-03 09:46:40"] * 3
