@@ -244,3 +244,34 @@ def test_ensure_tables_creates_missing_ones_once(spark, scratch, sf001):
     assert set(tables) == set(WAREHOUSE_TABLES)
     assert tables["flight_data"] == 0 and tables["airports_per_country"] == 0
     assert tables["ot_delay_fact"] == spark.read.parquet(sf001 + "/ot_delay_fact.parquet").count()
+
+
+def _literal_record(line):
+    """Brute-force reading of one snapshot line with Python's literal parser."""
+    import ast
+
+    if "\\x" in line:
+        return None
+    try:
+        value = ast.literal_eval(line)
+    except (ValueError, SyntaxError):
+        return None
+    if not isinstance(value, dict) or not all(isinstance(k, str) for k in value):
+        return None
+    if any(v is None or isinstance(v, bool) for v in value.values()):
+        return None
+    return tuple(None if value.get(k) is None else str(value.get(k)) for k in ("Name", "Code", "ICAO", "Country"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_snapshot_scan_matches_a_literal_parser(spark, data_root, folder):
+    snaps = spark.read.parquet(str(data_root / folder / "airline_snapshots.parquet"))
+    got = sorted(
+        ((r.version, r.Name, r.Code, r.ICAO, r.Country, r.corrupt_record) for r in feeds.snapshot_scan(snaps).collect()),
+        key=repr,
+    )
+    expected = []
+    for r in snaps.collect():
+        rec = _literal_record(r.rows)
+        expected.append((r.version, *rec, None) if rec else (r.version, None, None, None, None, r.rows))
+    assert got == sorted(expected, key=repr)
