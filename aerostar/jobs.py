@@ -102,38 +102,47 @@ def preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def airports_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Airport feed rows per exact country value (NULL and '' are groups of their own)."""
     return marts.airports_per_country(_t(spark, base_dir, "airports"))
 
 
 def airlines_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Airline feed rows per exact country value (NULL and '' are groups of their own)."""
     return marts.airlines_per_country(_t(spark, base_dir, "airlines"))
 
 
 def country_counts_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Countries present in both feeds with their airline and airport row counts."""
     return marts.country_counts_join(_t(spark, base_dir, "airlines"), _t(spark, base_dir, "airports"))
 
 
 def count_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Airline and airport row counts for every country of either feed, with their unrounded ratio."""
     return marts.count_ratio_per_country(_t(spark, base_dir, "airlines"), _t(spark, base_dir, "airports"))
 
 
 def avg_airlines_per_airport(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The airlines-per-airport mart: counts as INT and their unrounded ratio, for countries in both feeds."""
     return marts.avg_airlines_per_airport(_t(spark, base_dir, "airlines"), _t(spark, base_dir, "airports"))
 
 
 def mart_casts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The airlines-per-airport mart with its counts narrowed to INT (an overflow raises) and the ratio as DOUBLE."""
     return marts.mart_casts(marts.airlines_per_airport_counts(_t(spark, base_dir, "airlines"), _t(spark, base_dir, "airports")))
 
 
 def sort_desc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The airports-per-country mart ordered by count, largest first; ties by country with NULL last."""
     return marts.sort_desc(marts.airports_per_country(_t(spark, base_dir, "airports")), "count")
 
 
 def top_countries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten largest rows of each of the three country marts."""
     return marts.top_countries(_t(spark, base_dir, "airlines"), _t(spark, base_dir, "airports"))
 
 
 def airline_airport_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every airline row paired with every airport row of the same country."""
     return marts.airline_airport_pairs(_t(spark, base_dir, "airlines"), _t(spark, base_dir, "airports"))
 
 
@@ -154,22 +163,27 @@ def feed_carrier_dim(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def carrier_dim_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct (carrier, carrier_name) pairs of the cleaned delay rows."""
     return star.carrier_pairs(_clean(spark, base_dir))
 
 
 def airport_dim_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct (airport, airport_name) pairs of the cleaned delay rows."""
     return star.airport_pairs(_clean(spark, base_dir))
 
 
 def time_dim_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct reporting months of the cleaned delay rows with their yyyymm key."""
     return star.batch_months(_clean(spark, base_dir))
 
 
 def delay_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One fact per cleaned delay row: month key, both codes and the fifteen measures."""
     return star.delay_fact(_clean(spark, base_dir))
 
 
 def star_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cleaned delay rows split into carrier, airport, time and fact frames, as one labelled frame."""
     return star.star_split(_clean(spark, base_dir))
 
 
@@ -177,6 +191,7 @@ def star_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_primary_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay batch codes that are NULL or carry two or more names."""
     return quality.batch_key_violations(_clean(spark, base_dir))
 
 
@@ -192,6 +207,7 @@ def _latest_batch_dims(spark: SparkSession, base_dir: str) -> tuple[DataFrame, D
 
 
 def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names held by two or more codes once the batch's latest names are merged into the dimensions."""
     carriers, airports = _latest_batch_dims(spark, base_dir)
     merged_c = loading.upsert(_t(spark, base_dir, "carrier_dim"), carriers, "carrier_code")
     merged_a = loading.upsert(_t(spark, base_dir, "airport_dim"), airports, "airport_code")
@@ -201,10 +217,12 @@ def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay batch months whose year or month lies outside the allowed range."""
     return quality.batch_range_violations(_clean(spark, base_dir))
 
 
 def check_foreign_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay batch fact keys that the current dimensions do not hold."""
     facts = star.fact_batch(_clean(spark, base_dir))
     return quality.batch_foreign_key_violations(
         facts, _t(spark, base_dir, "carrier_dim"), _t(spark, base_dir, "airport_dim"), _t(spark, base_dir, "time_dim")
@@ -253,18 +271,22 @@ def load_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def carrier_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every name each carrier code reported under, with its first and last month and row count."""
     return history.carrier_name_history(_t(spark, base_dir, "delay_causes"))
 
 
 def delay_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay grains delivered in two or more monthly files, with first and last delivery."""
     return history.delay_restatements(_t(spark, base_dir, "delay_causes"))
 
 
 def delay_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest delivered row of each delay grain."""
     return history.delay_latest_version(_t(spark, base_dir, "delay_causes"))
 
 
 def feed_snapshot_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Airlines added, removed or renamed between consecutive fetches of the airline feed."""
     return history.feed_snapshot_changes(_t(spark, base_dir, "airlines"))
 
 
@@ -272,38 +294,47 @@ def feed_snapshot_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def carrier_reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per carrier: reporting span in the warehouse and the months inside it without facts."""
     return performance.carrier_reporting_gaps(_t(spark, base_dir, "ot_delay_fact"))
 
 
 def carrier_yearly_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per carrier and year: arrivals and on-time, cancellation and diversion rates."""
     return performance.carrier_yearly_performance(_t(spark, base_dir, "ot_delay_fact"), _t(spark, base_dir, "carrier_dim"))
 
 
 def delay_cause_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per carrier and year: delay minutes and the share of each of the five causes."""
     return performance.delay_cause_shares(_t(spark, base_dir, "ot_delay_fact"))
 
 
 def airport_delay_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Airports ranked within each year by delay minutes per arriving flight, worst first."""
     return performance.airport_delay_ranking(_t(spark, base_dir, "ot_delay_fact"), _t(spark, base_dir, "airport_dim"))
 
 
 def monthly_delay_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Network-wide monthly totals with the late share and its trailing twelve-month value."""
     return performance.monthly_delay_trend(_t(spark, base_dir, "ot_delay_fact"))
 
 
 def delay_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrivals and delay minutes by year, by year and carrier, and by year, carrier and airport."""
     return performance.delay_rollup(_t(spark, base_dir, "ot_delay_fact"))
 
 
 def top_delay_airports_per_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per carrier and year, the three airports with the most arrival delay minutes."""
     return performance.top_delay_airports_per_carrier(_t(spark, base_dir, "ot_delay_fact"))
 
 
 def approx_distinct_airports_per_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct airports per carrier, within a few percent."""
     return approx.approx_distinct_airports_per_carrier(_t(spark, base_dir, "delay_causes"))
 
 
 def approx_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of delay minutes per arriving flight per airport."""
     return approx.approx_delay_quantiles(_t(spark, base_dir, "ot_delay_fact"))
 
 
@@ -311,10 +342,12 @@ def approx_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def route_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per directed route: flights, cancellations, mean air time and mean distance."""
     return flights.route_traffic(_t(spark, base_dir, "flights"))
 
 
 def airport_daily_departures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Departures and cancellations per origin airport and calendar day."""
     return flights.airport_daily_departures(_t(spark, base_dir, "flights"))
 
 
@@ -481,3 +514,8 @@ def ensure_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create the flight, star and mart tables that do not exist yet over the given tables, and describe all eight."""
     wh = Warehouse.over(spark, base_dir)
     return wh.ensure_tables(WAREHOUSE_TABLES)
+
+
+def flight_block_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per route, block minutes between the departure and arrival clock times against air time."""
+    return flights.flight_block_times(_t(spark, base_dir, "flights"))

@@ -32,3 +32,33 @@ def airport_daily_departures(flights: DataFrame) -> DataFrame:
         F.count_if(F.col("dep_time").isNotNull()).alias("departures"),
         F.count_if(F.col("dep_time").isNull()).alias("cancelled"),
     )
+
+
+def minutes_of_day(clock) -> F.Column:
+    """Minutes since midnight of a local ``HH:MM`` text; ``24:00`` is midnight; anything else is NULL."""
+    c = F.col(clock) if isinstance(clock, str) else clock
+    ok = c.rlike(r"^[0-9]{2}:[0-9]{2}$")
+    hours = F.substring(c, 1, 2).try_cast("int")
+    mins = F.substring(c, 4, 2).try_cast("int")
+    valid = ok & (mins < 60) & ((hours < 24) | ((hours == 24) & (mins == 0)))
+    return F.when(valid, F.pmod(hours * 60 + mins, F.lit(1440)))
+
+
+def flight_block_times(flights: DataFrame) -> DataFrame:
+    """Per directed route: block minutes from departure to arrival clock times (crossing midnight) against air time.
+
+    Only rows with both clock times valid count. ``avg_taxi_minutes`` is the
+    mean of block minutes minus air time over rows that also have an air time.
+    """
+    timed = flights.filter(F.col("origin").isNotNull() & F.col("destination").isNotNull()).select(
+        "origin",
+        "destination",
+        "air_time",
+        F.pmod(minutes_of_day("arr_time") - minutes_of_day("dep_time"), F.lit(1440)).alias("block"),
+    ).filter(F.col("block").isNotNull())
+    return timed.groupBy("origin", "destination").agg(
+        F.count(F.lit(1)).alias("timed_flights"),
+        F.avg(F.col("block").cast("double")).alias("avg_block_minutes"),
+        F.avg("air_time").alias("avg_air_time"),
+        F.avg(F.when(F.col("air_time").isNotNull(), F.col("block") - F.col("air_time"))).alias("avg_taxi_minutes"),
+    )

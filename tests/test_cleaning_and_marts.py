@@ -223,3 +223,23 @@ def test_utc_text_does_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert texts == ["2024-07-03 09:46:40"] * 3
+
+
+def test_block_minutes_cross_midnight(spark):
+    from aerostar.operators.flights import flight_block_times
+
+    # Clock times made up for the test, including a midnight crossing and bad values.
+    df = spark.createDataFrame(
+        [
+            ("A", "B", "23:30", "01:00", 60.0),
+            ("A", "B", "10:00", "24:00", None),
+            ("A", "B", "10:00", "", 50.0),
+            ("A", "B", None, "11:00", 50.0),
+            ("A", "B", "25:00", "11:00", 50.0),
+        ],
+        "origin string, destination string, dep_time string, arr_time string, air_time double",
+    )
+    row = flight_block_times(df).first()
+    assert row.timed_flights == 2
+    assert row.avg_block_minutes == (90 + 840) / 2
+    assert row.avg_air_time == 60.0 and row.avg_taxi_minutes == 30.0
