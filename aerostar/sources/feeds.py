@@ -224,7 +224,10 @@ def infer_json_schema(df: DataFrame, column: str = "body") -> T.DataType | None:
 
 
 def flattened_columns(dtype: T.DataType, source: str, prefix: str = "") -> list:
-    """Select expressions for the leaves of ``dtype``: nested objects become dot-named columns, lists stay whole."""
+    """Select expressions for the leaves of ``dtype``: nested objects become dot-named columns, lists stay whole.
+
+    A leaf whose type differs between documents becomes its JSON text.
+    """
     if not isinstance(dtype, T.StructType):
         return [F.col(source).alias(prefix or "value")]
     cols = []
@@ -233,6 +236,9 @@ def flattened_columns(dtype: T.DataType, source: str, prefix: str = "") -> list:
         path = f"{source}.`{f.name}`"
         if isinstance(f.dataType, T.StructType):
             cols.extend(flattened_columns(f.dataType, path, name))
+        elif isinstance(f.dataType, T.VariantType):
+            # A key holding values of different types across documents is kept as its JSON text.
+            cols.append(F.to_json(F.col(path)).alias(name))
         else:
             cols.append(F.col(path).alias(name))
     return cols

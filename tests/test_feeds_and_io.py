@@ -275,3 +275,9 @@ def test_snapshot_scan_matches_a_literal_parser(spark, data_root, folder):
         rec = _literal_record(r.rows)
         expected.append((r.version, *rec, None) if rec else (r.version, None, None, None, None, r.rows))
     assert got == sorted(expected, key=repr)
+
+
+def test_json_flatten_keeps_mixed_types_as_json_text(spark):
+    df = responses(spark, [("d", 200, '{"n": 5, "a": {"x": 1}}'), ("d", 200, '{"n": "five", "a": {"x": "y"}}')])
+    rows = {r.response_id: (r.n, r["a.x"]) for r in feeds.json_flatten(df, "d").collect()}
+    assert rows == {1: ("5", "1"), 2: ('"five"', '"y"')}
