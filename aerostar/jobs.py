@@ -519,3 +519,8 @@ def ensure_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 def flight_block_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per route, block minutes between the departure and arrival clock times against air time."""
     return flights.flight_block_times(_t(spark, base_dir, "flights"))
+
+
+def carrier_on_time_by_airport(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per carrier, airport and year, the on-time rate against the carrier's network-wide rate."""
+    return performance.carrier_on_time_by_airport(_t(spark, base_dir, "ot_delay_fact"))

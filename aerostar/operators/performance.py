@@ -183,3 +183,32 @@ def late_cause_counts(facts: DataFrame) -> DataFrame:
         for c in CAUSE_COUNTS
     ]
     return agg.select("carrier_code", "year", "late_arrivals", *shares)
+
+
+def carrier_on_time_by_airport(facts: DataFrame) -> DataFrame:
+    """Per carrier, airport and year: the on-time rate against the carrier's network-wide rate that year.
+
+    The per-airport sums are aggregated once; the carrier's network sums are
+    aggregated from them (one row per airport), so the facts are scanned and
+    shuffled once. Rates are NULL where arrivals are 0 or unknown.
+    """
+    rows = facts.filter(F.col("carrier_code").isNotNull() & F.col("airport_code").isNotNull() & F.col("time_id").isNotNull())
+    per_airport = rows.groupBy("carrier_code", "airport_code", year_of_key("time_id").alias("year")).agg(
+        _dsum("arr_flights").alias("arr_flights"), _dsum("arr_del15").alias("arr_del15")
+    )
+    network = per_airport.groupBy("carrier_code", "year").agg(
+        F.sum("arr_flights").alias("_net_flights"), F.sum("arr_del15").alias("_net_del15")
+    )
+    joined = per_airport.join(network, ["carrier_code", "year"], "inner")
+    on_time = F.lit(1.0) - count_ratio("arr_del15", "arr_flights")
+    network_on_time = F.lit(1.0) - count_ratio("_net_del15", "_net_flights")
+    return joined.select(
+        "carrier_code",
+        "airport_code",
+        "year",
+        "arr_flights",
+        "arr_del15",
+        on_time.alias("on_time_rate"),
+        network_on_time.alias("network_on_time_rate"),
+        (on_time - network_on_time).alias("difference"),
+    )
