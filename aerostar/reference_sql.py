@@ -15,7 +15,7 @@ _ROOT = Path(__file__).resolve().parent
 
 
 def reference_sql_files() -> dict[str, Path]:
-    """Every reference statement in the package, by job name."""
+    """Every SQL statement in the package, by job name."""
     return {p.stem: p for p in sorted(_ROOT.rglob("*.sql")) if "." not in p.stem}
 
 
@@ -29,5 +29,5 @@ def rows_sql_files() -> dict[str, Path]:
 
 
 def reference_sql(name: str) -> str:
-    """The reference statement of job ``name``."""
+    """The SQL statement of job ``name``."""
     return reference_sql_files()[name].read_text()

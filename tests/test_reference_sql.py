@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as that statement.
+"""Every job with an SQL statement of its result returns the same rows as that statement.
 
 Run over the sf0.01 tables and over the small table set with nulls, repeated
 rows and repeated keys.
@@ -35,9 +35,9 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, duck_odd, name):
     odd = str(data_root / "odd")
     try:
         ref = duck_odd.execute(reference_sql_files()[name].read_text()).fetchall()
-    except Exception as err:  # the reference statement itself refuses the input
+    except Exception as err:  # the SQL statement itself refuses the input
         with pytest.raises(Exception):
             getattr(jobs, name)(spark, odd).collect()
-        pytest.skip(f"reference rejects the odd input: {err}")
+        pytest.skip(f"the SQL statement rejects the odd input: {err}")
     rows = getattr(jobs, name)(spark, odd).collect()
     assert diff(rows, ref) is None, diff(rows, ref)
