@@ -217,3 +217,24 @@ def test_delays_to_warehouse_can_take_the_latest_name(spark, scratch):
     assert delay_plans.delays_to_warehouse(wh, batch, latest_names=True).count() == 0
     assert [tuple(r) for r in wh.read("carrier_dim").collect()] == [("AA", "New")]
     assert wh.read("ot_delay_fact").count() == 2
+
+
+def test_whole_load_over_a_snapshot(spark, scratch, sf001):
+    """Load the delay file into a warehouse over the given tables, then merge it again and compare."""
+    from aerostar.operators import cleaning
+
+    delays = delay_plans.in_range_months(spark.read.parquet(sf001 + "/delay_causes.parquet"))
+    wh = Warehouse.over(spark, sf001, scratch + "/wh")
+    before = wh.read("ot_delay_fact").count()
+    violations = delay_plans.delays_to_warehouse(wh, delays, latest_names=True, check_names=False)
+    assert violations.count() == 0
+    clean = cleaning.clean_delays(delays)
+    assert wh.read("ot_delay_fact").count() == before + clean.count()
+    ids = wh.read("ot_delay_fact").select("id")
+    assert ids.distinct().count() == ids.count()
+    months = {r.id for r in wh.read("time_dim").collect()}
+    assert {r.k for r in clean.selectExpr("year * 100 + month AS k").distinct().collect()} <= months
+    merged_once = sorted(map(tuple, delay_plans.delays_merge_load(wh, delays).collect()))
+    merged_twice = sorted(map(tuple, delay_plans.delays_merge_load(wh, delays).collect()))
+    assert merged_once == merged_twice
+    assert len(merged_once) == before + clean.count()
