@@ -104,18 +104,17 @@ def top_countries(airlines: DataFrame, airports: DataFrame, n: int = 10) -> Data
     return tops.select("mart", F.row_number().over(order).cast("int").alias("position"), "country", "metric")
 
 
-def _salt_column(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(buckets)).cast("int"))
-
-
-def airline_airport_pairs(airlines: DataFrame, airports: DataFrame, salt_buckets: int = 8) -> DataFrame:
+def airline_airport_pairs(airlines: DataFrame, airports: DataFrame, pairs_per_task: int = 2_000_000) -> DataFrame:
     """Every (airline row, airport row) pair of the same country; NULL never pairs, '' pairs with ''.
 
     The pair count of a country is the product of its row counts, so one hot
-    country can dominate. Airport rows are spread over ``salt_buckets`` salts
-    by a hash of the whole row and airline rows are copied once per salt, so a
-    hot country's pairs are produced by ``salt_buckets`` tasks instead of one.
-    Adaptive skew splitting handles what remains.
+    country can produce most of the output. Countries are first counted on
+    both sides (partial aggregates); a country expected to produce more than
+    ``pairs_per_task`` pairs is split: its airport rows are spread over
+    ``splits`` salts by a hash of the whole row and its airline rows are
+    copied once per salt, so its pairs are produced by ``splits`` tasks. Other
+    countries join unsalted. The split table holds one row per hot country,
+    at most the output size divided by ``pairs_per_task``.
     """
     _require_country(airlines, "airlines")
     _require_country(airports, "airports")
@@ -136,12 +135,21 @@ def airline_airport_pairs(airlines: DataFrame, airports: DataFrame, salt_buckets
         F.col("alt"),
         F.col("fetched_at").alias("airport_fetched_at"),
     )
-    if salt_buckets > 1:
-        p = _salt_column(p, salt_buckets)
-        a = a.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        joined = a.join(p, (a["country"] == p["_p_country"]) & (a["_salt"] == p["_salt"]), "inner")
-    else:
-        joined = a.join(p, a["country"] == p["_p_country"], "inner")
+    a_counts = a.groupBy("country").agg(F.count(F.lit(1)).alias("_a_rows"))
+    p_counts = p.groupBy(F.col("_p_country").alias("country")).agg(F.count(F.lit(1)).alias("_p_rows"))
+    splits = F.least(F.ceil(F.col("_a_rows") * F.col("_p_rows") / F.lit(pairs_per_task)), F.col("_p_rows")).cast("int")
+    hot = a_counts.join(p_counts, "country").select("country", splits.alias("_splits")).filter(F.col("_splits") > 1)
+    p_hot = hot.select(F.col("country").alias("_p_country"), "_splits")
+    p = p.join(p_hot, "_p_country", "left").withColumn(
+        "_salt",
+        F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(*[F.col(c) for c in p.columns]), F.col("_splits")).cast("int")
+        ),
+    ).drop("_splits")
+    a = a.join(hot, "country", "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1))
+    ).drop("_splits")
+    joined = a.join(p, (a["country"] == p["_p_country"]) & (a["_salt"] == p["_salt"]), "inner")
     return joined.select(
         "country",
         "airline_name",

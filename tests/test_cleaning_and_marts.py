@@ -160,7 +160,7 @@ def test_country_counts(feeds):
 def test_pairs_are_the_product_per_country(feeds):
     airports, airlines = feeds
     assert marts.airline_airport_pairs(airlines, airports).count() == 6
-    assert marts.airline_airport_pairs(airlines, airports, salt_buckets=1).count() == 6
+    assert marts.airline_airport_pairs(airlines, airports, pairs_per_task=1).count() == 6
 
 
 def test_hot_country_pairs_are_complete(spark):
@@ -174,7 +174,7 @@ def test_hot_country_pairs_are_complete(spark):
         F.col("id").cast("string").alias("name"), F.lit("").alias("code"), F.lit("C").alias("icao"),
         F.when(F.col("id") < 100, "HOT").otherwise("COLD").alias("country"), F.current_timestamp().alias("fetched_at"),
     )
-    assert marts.airline_airport_pairs(airlines, airports, salt_buckets=16).count() == 250 * 100 + 50 * 20
+    assert marts.airline_airport_pairs(airlines, airports, pairs_per_task=1000).count() == 250 * 100 + 50 * 20
 
 
 def test_top_countries_order_and_ties(feeds, spark):

@@ -28,6 +28,14 @@ def test_counts_sum_and_pairs_are_products(spark, airport_countries, airline_cou
     expected_pairs = sum(
         airport_countries.count(c) * airline_countries.count(c) for c in set(airport_countries) if c is not None
     )
-    assert marts.airline_airport_pairs(airlines, airports, salt_buckets=3).count() == expected_pairs
+    pairs = sorted((r.airline_name, r.airport_name) for r in marts.airline_airport_pairs(airlines, airports, pairs_per_task=2).collect())
+    brute = sorted(
+        (str(i), str(j))
+        for i, ca in enumerate(airline_countries)
+        for j, cp in enumerate(airport_countries)
+        if ca is not None and ca == cp
+    )
+    assert len(pairs) == expected_pairs
+    assert pairs == brute
     both = {r.country for r in marts.country_counts_join(airlines, airports).collect()}
     assert both == {c for c in set(airport_countries) & set(airline_countries) if c is not None}
