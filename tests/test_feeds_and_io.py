@@ -8,6 +8,7 @@ from aerostar.sinks import lake
 from aerostar.sources import delimited, feeds
 from aerostar.sources.lake import parquet_scan
 from aerostar.plans import feeds as feed_plans
+from conftest import table_folder
 
 RESP_DDL = "response_id long, feed string, requested_at timestamp, http_status int, body string"
 
@@ -265,7 +266,7 @@ def _literal_record(line):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_snapshot_scan_matches_a_literal_parser(spark, data_root, folder):
-    snaps = spark.read.parquet(str(data_root / folder / "airline_snapshots.parquet"))
+    snaps = spark.read.parquet(table_folder(data_root, folder) + "/airline_snapshots.parquet")
     got = sorted(
         ((r.version, r.Name, r.Code, r.ICAO, r.Country, r.corrupt_record) for r in feeds.snapshot_scan(snaps).collect()),
         key=repr,

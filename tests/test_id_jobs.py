@@ -5,6 +5,7 @@ import pytest
 from aerostar import jobs
 from aerostar.reference_sql import rows_sql_files
 from compare_rows import diff, duck
+from conftest import table_folder
 
 NAMES = sorted(rows_sql_files())
 
@@ -12,7 +13,7 @@ NAMES = sorted(rows_sql_files())
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_rows_and_fresh_ids(spark, data_root, name, folder):
-    base = str(data_root / folder)
+    base = table_folder(data_root, folder)
     con = duck(base)
     expected = con.execute(rows_sql_files()[name].read_text()).fetchall()
     got = [tuple(r) for r in getattr(jobs, name)(spark, base).collect()]

@@ -9,6 +9,7 @@ import pytest
 from aerostar import jobs
 from aerostar.reference_sql import reference_sql_files
 from compare_rows import diff, duck
+from conftest import table_folder
 
 NAMES = sorted(reference_sql_files())
 
@@ -20,7 +21,7 @@ def duck_sf(sf001):
 
 @pytest.fixture(scope="module")
 def duck_odd(data_root):
-    return duck(str(data_root / "odd"))
+    return duck(table_folder(data_root, "odd"))
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -32,7 +33,7 @@ def test_matches_reference_sql(spark, sf001, duck_sf, name):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql_on_odd_rows(spark, data_root, duck_odd, name):
-    odd = str(data_root / "odd")
+    odd = table_folder(data_root, "odd")
     try:
         ref = duck_odd.execute(reference_sql_files()[name].read_text()).fetchall()
     except Exception as err:  # the SQL statement itself refuses the input
