@@ -41,13 +41,15 @@ def range_violations(months: DataFrame, year: str = "year", month: str = "month"
     return months.filter(F.coalesce(bad, F.lit(False)))
 
 
-def foreign_key_violations(facts: DataFrame, column: str, dim: DataFrame, dim_key: str) -> DataFrame:
+def foreign_key_violations(facts: DataFrame, column: str, dim: DataFrame, dim_key: str, weight: str | None = None) -> DataFrame:
     """Foreign-key check: fact key values absent from the dimension; NULL keys pass.
 
     Columns: ``column_name, value, rows``. The fact side is first reduced to
-    one row per key value, so the anti join moves distinct keys only.
+    one row per key value, so the anti join moves distinct keys only. With
+    ``weight`` each input row stands for that many facts.
     """
-    keys = facts.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
+    keys = facts.filter(F.col(column).isNotNull()).groupBy(column).agg(rows.cast("long").alias("rows"))
     known = dim.select(F.col(dim_key).alias(column)).filter(F.col(column).isNotNull()).distinct()
     orphans = keys.join(known, column, "left_anti")
     return orphans.select(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"), "rows")
@@ -69,11 +71,16 @@ def batch_range_violations(clean: DataFrame) -> DataFrame:
 
 
 def batch_foreign_key_violations(facts: DataFrame, carrier_dim: DataFrame, airport_dim: DataFrame, time_dim: DataFrame) -> DataFrame:
-    """Foreign-key check of warehouse-shaped facts against the three dimensions."""
+    """Foreign-key check of warehouse-shaped facts against the three dimensions.
+
+    The facts are reduced once to one row per (month, carrier, airport) with
+    its fact count; the three key checks all read that reduced frame.
+    """
+    grains = facts.groupBy("time_id", "carrier_code", "airport_code").agg(F.count(F.lit(1)).alias("_facts"))
     return (
-        foreign_key_violations(facts, "time_id", time_dim, "id")
-        .unionByName(foreign_key_violations(facts, "carrier_code", carrier_dim, "carrier_code"))
-        .unionByName(foreign_key_violations(facts, "airport_code", airport_dim, "airport_code"))
+        foreign_key_violations(grains, "time_id", time_dim, "id", "_facts")
+        .unionByName(foreign_key_violations(grains, "carrier_code", carrier_dim, "carrier_code", "_facts"))
+        .unionByName(foreign_key_violations(grains, "airport_code", airport_dim, "airport_code", "_facts"))
     )
 
 
