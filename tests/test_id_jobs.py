@@ -29,3 +29,22 @@ def test_rows_and_fresh_ids(spark, data_root, name, folder):
         assert sorted(new_ids) == list(range(start + 1, start + len(got) + 1))
     as_expected = [(None,) + r[1:] if r[0] not in kept_ids else r for r in got]
     assert diff(as_expected, expected) is None, diff(as_expected, expected)
+
+
+def test_preview_returns_twenty_existing_rows(spark, sf001):
+    from collections import Counter
+
+    out = Counter(tuple(r) for r in jobs.preview(spark, sf001).collect())
+    table = Counter(tuple(r) for r in spark.read.parquet(sf001 + "/flights.parquet").collect())
+    assert sum(out.values()) == min(20, sum(table.values()))
+    assert all(table[row] >= n for row, n in out.items())
+
+
+def test_stage_batch_describes_empty_copies(spark, sf001):
+    rows = jobs.stage_batch(spark, sf001).collect()
+    targets = {r.target for r in rows}
+    assert targets == {"carrier_dim", "airport_dim", "time_dim", "ot_delay_fact"}
+    assert all(r.rows == 0 for r in rows)
+    fact = sorted((r.position, r.column_name, r.data_type) for r in rows if r.target == "ot_delay_fact")
+    assert fact[:4] == [(1, "id", "bigint"), (2, "time_id", "int"), (3, "carrier_code", "string"), (4, "airport_code", "string")]
+    assert all(t == "float" for _, _, t in fact[4:]) and len(fact) == 19
