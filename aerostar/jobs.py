@@ -524,3 +524,8 @@ def flight_block_times(spark: SparkSession, base_dir: str) -> DataFrame:
 def carrier_on_time_by_airport(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per carrier, airport and year, the on-time rate against the carrier's network-wide rate."""
     return performance.carrier_on_time_by_airport(_t(spark, base_dir, "ot_delay_fact"))
+
+
+def dimension_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Carrier and airport names as dated versions: consecutive months under one name form a version."""
+    return history.dimension_name_history(_t(spark, base_dir, "delay_causes"))

@@ -99,3 +99,39 @@ def feed_snapshot_changes(airlines: DataFrame) -> DataFrame:
     return both.select("fetched_at", "icao", change.alias("change"), "old_name", "new_name").filter(
         F.col("change").isNotNull()
     )
+
+
+def name_versions(delays: DataFrame, code: str, name: str, dimension: str) -> DataFrame:
+    """Dated versions of the names a code reported under: consecutive months with one name form a version.
+
+    Per (code, reporting month) the name of the latest-loaded row counts (ties:
+    greatest name), found with a partial aggregate. Months are then ordered
+    per code and a new version starts whenever the name changes, so a name
+    that comes back later starts a new version. The window holds one row per
+    month of one code. Columns: ``dimension, code, name, valid_from, valid_to,
+    months, is_current``; ``valid_to`` is the last month of the version.
+    """
+    rows = delays.filter(
+        F.col(code).isNotNull() & F.col(name).isNotNull() & F.col("year").between(1000, 9999) & F.col("month").between(1, 12)
+    )
+    monthly = rows.groupBy(F.col(code).alias("code"), month_key().alias("month")).agg(
+        F.max(F.struct(F.col("loaded_at"), F.col(name))).alias("_best")
+    ).select("code", "month", F.col(f"_best.{name}").alias("name"))
+    order = Window.partitionBy("code").orderBy("month")
+    changed = F.coalesce(~F.col("name").eqNullSafe(F.lag("name").over(order)), F.lit(True))
+    runs = monthly.withColumn("_version", F.sum(changed.cast("int")).over(order))
+    versions = runs.groupBy("code", "_version", "name").agg(
+        F.min("month").alias("valid_from"), F.max("month").alias("valid_to"), F.count(F.lit(1)).alias("months")
+    )
+    latest = F.max("_version").over(Window.partitionBy("code"))
+    return versions.select(
+        F.lit(dimension).alias("dimension"), "code", "name", "valid_from", "valid_to", "months",
+        (F.col("_version") == latest).alias("is_current"),
+    )
+
+
+def dimension_name_history(delays: DataFrame) -> DataFrame:
+    """Dated name versions of every carrier and airport code in the delay deliveries."""
+    return name_versions(delays, "carrier", "carrier_name", "carrier").unionByName(
+        name_versions(delays, "airport", "airport_name", "airport")
+    )

@@ -238,3 +238,21 @@ def test_whole_load_over_a_snapshot(spark, scratch, sf001):
     merged_twice = sorted(map(tuple, delay_plans.delays_merge_load(wh, delays).collect()))
     assert merged_once == merged_twice
     assert len(merged_once) == before + clean.count()
+
+
+def test_name_versions_start_a_new_version_when_a_name_returns(spark):
+    from aerostar.operators.history import name_versions
+
+    rows = [
+        (2020, 1, "AA", "Alpha", "2020-02-01"),
+        (2020, 2, "AA", "Alpha", "2020-03-01"),
+        (2020, 3, "AA", "Beta", "2020-04-01"),
+        (2020, 3, "AA", "Gamma", "2020-03-15"),
+        (2020, 5, "AA", "Alpha", "2020-06-01"),
+        (2020, 13, "AA", "Bad", "2020-06-01"),
+    ]
+    df = spark.createDataFrame(rows, "year int, month int, carrier string, carrier_name string, loaded_at string").withColumn(
+        "loaded_at", F.to_timestamp("loaded_at")
+    )
+    out = sorted((r.name, r.valid_from, r.valid_to, r.months, r.is_current) for r in name_versions(df, "carrier", "carrier_name", "carrier").collect())
+    assert out == [("Alpha", 202001, 202002, 2, False), ("Alpha", 202005, 202005, 1, True), ("Beta", 202003, 202003, 1, False)]
