@@ -529,3 +529,8 @@ def carrier_on_time_by_airport(spark: SparkSession, base_dir: str) -> DataFrame:
 def dimension_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Carrier and airport names as dated versions: consecutive months under one name form a version."""
     return history.dimension_name_history(_t(spark, base_dir, "delay_causes"))
+
+
+def airport_month_traffic_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per airport and month, departures in the flight records against arrivals reported in the warehouse facts."""
+    return flights.airport_month_traffic_check(_t(spark, base_dir, "flights"), _t(spark, base_dir, "ot_delay_fact"))
