@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from aerostar.operators import loading
 from aerostar.schemas import STAR_TABLES
+from aerostar.session import new_run_folder
+from aerostar.sinks import lake
+from aerostar.sources.lake import read_table, table_path
 
 # Physical layout: the fact table is partitioned by month, so a load appends
 # to, and a merge rewrites, only the months its batch holds.
 PARTITIONING = {"ot_delay_fact": ["time_id"]}
-from aerostar.session import new_run_folder
-from aerostar.sinks import lake
-from aerostar.sources.lake import read_table, table_path
 
 
 class Warehouse:
@@ -31,9 +31,10 @@ class Warehouse:
 
     A warehouse may sit over an ``upstream`` folder of read-only tables (one
     ``<name>.parquet`` each), such as a published snapshot. Tables are read
-    from ``root`` once written there and from upstream before; the first
-    write that cannot be expressed as a new version of the whole table (an
-    append or a partition overwrite) copies the upstream table in first.
+    from ``root`` once written there and from upstream before. The first
+    write to a table publishes a whole new version under ``root`` (for an
+    append or a partition overwrite: the upstream rows it keeps plus the new
+    ones); the upstream folder is never written.
     """
 
     def __init__(self, spark: SparkSession, root: str, upstream: str | None = None):
