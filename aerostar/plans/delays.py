@@ -71,8 +71,8 @@ def delays_to_warehouse(warehouse: Warehouse, delays: DataFrame, latest_names: b
     )
     if not violations.isEmpty():
         return violations
-    warehouse.replace("carrier_dim", materialize(loading.replace_codes(warehouse.read("carrier_dim"), carriers, "carrier_code")))
-    warehouse.replace("airport_dim", materialize(loading.replace_codes(warehouse.read("airport_dim"), airports, "airport_code")))
+    warehouse.replace("carrier_dim", loading.replace_codes(warehouse.read("carrier_dim"), carriers, "carrier_code"))
+    warehouse.replace("airport_dim", loading.replace_codes(warehouse.read("airport_dim"), airports, "airport_code"))
     warehouse.upsert("time_dim", months)
     warehouse.append_facts(star.fact_batch(clean))
     return violations

@@ -76,7 +76,7 @@ def lake_to_dimensions(warehouse: Warehouse, airports: DataFrame | None, airline
     if violations.isEmpty():
         for table, (batch, key) in batches.items():
             merged = loading.replace_codes(warehouse.read(table), batch, key)
-            warehouse.replace(table, materialize(merged))
+            warehouse.replace(table, merged)
     return violations
 
 
