@@ -108,19 +108,22 @@ def lake_to_staging(warehouse: Warehouse, airports: DataFrame | None, airlines:
     return out
 
 
-def feeds_to_lake(spark: SparkSession, responses: DataFrame, lake_path: str) -> DataFrame:
+def feeds_to_lake(
+    spark: SparkSession, responses: DataFrame, lake_path: str, partition_by: tuple[str, ...] = ("feed", "response_id")
+) -> DataFrame:
     """Land each successful airport and airline response in the lake, in long form, and return the landed rows.
 
-    Rows are written partitioned by feed and response, one landed object per
-    response; a rerun replaces only the responses it lands again, and failed,
-    empty or unparseable responses write nothing, leaving earlier output as it
-    was.
+    By default rows are written partitioned by feed and response, one landed
+    object per response; a rerun replaces only the responses it lands again,
+    and failed, empty or unparseable responses write nothing, leaving earlier
+    output as it was. With very many small responses, ``partition_by=("feed",)``
+    keeps the folder count low (a rerun then replaces a whole feed's rows).
     """
     landed = feed_sources.landed_fields(responses)
     (
         landed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed", "response_id")
+        .partitionBy(*partition_by)
         .parquet(lake_path)
     )
     return read_landed(spark, lake_path)
