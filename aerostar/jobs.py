@@ -534,3 +534,8 @@ def dimension_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def airport_month_traffic_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per airport and month, departures in the flight records against arrivals reported in the warehouse facts."""
     return flights.airport_month_traffic_check(_t(spark, base_dir, "flights"), _t(spark, base_dir, "ot_delay_fact"))
+
+
+def carrier_code_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay-file carrier codes matched to feed airlines through the feed's two-character code."""
+    return quality.carrier_code_crosswalk(_t(spark, base_dir, "delay_causes"), _t(spark, base_dir, "airlines"))

@@ -105,3 +105,30 @@ def airport_feed_coverage(airport_dim: DataFrame, airports: DataFrame) -> DataFr
     return joined.select(
         "airport_code", "airport_name", F.coalesce(F.col("feed_rows"), F.lit(0)).cast("long").alias("feed_rows"), status.alias("status")
     )
+
+
+def carrier_code_crosswalk(delays: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Delay-file carrier codes matched to feed airlines through the feed's two-character code.
+
+    Codes compare exactly; feed rows without a code ('' or NULL) or without an
+    ICAO code never match. Both sides are reduced to distinct codes (and
+    distinct code, ICAO pairs) before the join. Columns: ``carrier, matches``
+    (distinct ICAO codes found), ``icao`` (the match when there is exactly one)
+    and ``status`` (``none``, ``one`` or ``several``).
+    """
+    codes = delays.filter(F.col("carrier").isNotNull()).select("carrier").distinct()
+    feed = (
+        airlines.filter(F.col("code").isNotNull() & (F.col("code") != "") & F.col("icao").isNotNull())
+        .select(F.col("code").alias("carrier"), "icao")
+        .distinct()
+        .groupBy("carrier")
+        .agg(F.count(F.lit(1)).alias("matches"), F.min("icao").alias("_icao"))
+    )
+    joined = codes.join(feed, "carrier", "left")
+    matches = F.coalesce(F.col("matches"), F.lit(0)).cast("long")
+    return joined.select(
+        "carrier",
+        matches.alias("matches"),
+        F.when(matches == 1, F.col("_icao")).alias("icao"),
+        F.when(matches == 0, F.lit("none")).when(matches == 1, F.lit("one")).otherwise(F.lit("several")).alias("status"),
+    )
