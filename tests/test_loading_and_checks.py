@@ -256,3 +256,14 @@ def test_name_versions_start_a_new_version_when_a_name_returns(spark):
     )
     out = sorted((r.name, r.valid_from, r.valid_to, r.months, r.is_current) for r in name_versions(df, "carrier", "carrier_name", "carrier").collect())
     assert out == [("Alpha", 202001, 202002, 2, False), ("Alpha", 202005, 202005, 1, True), ("Beta", 202003, 202003, 1, False)]
+
+
+def test_carrier_code_crosswalk_statuses(spark):
+    from aerostar.operators.quality import carrier_code_crosswalk
+
+    delays_df = spark.createDataFrame([("AA",), ("BB",), ("CC",), ("AA",), (None,)], "carrier string")
+    airlines = spark.createDataFrame(
+        [("AA", "AAL"), ("AA", "AAL"), ("BB", "BBA"), ("BB", "BBB"), ("", "XXX"), ("CC", None)], "code string, icao string"
+    )
+    out = sorted(tuple(r) for r in carrier_code_crosswalk(delays_df, airlines).collect())
+    assert out == [("AA", 1, "AAL", "one"), ("BB", 2, None, "several"), ("CC", 0, None, "none")]
