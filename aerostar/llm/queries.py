@@ -10,10 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostar.llm import language_id, quality_classifier, quality_rules, toxicity
+from aerostar.llm import decontamination, language_id, mixing, quality_classifier, quality_rules, toxicity, url_filter
 from aerostar.llm.samples import learnable
 from aerostar.sources.lake import read_table
 
+#: Which hosts and paths are allowed or blocked whatever the trees say; the longest fitting rule wins.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+#: How far the mix moves from the corpus's own shares (1) to even shares (0).
+MIX_POWERS = {"source": 0.7, "lang": 0.5, "topic": 0.7}
+
 
 def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statistics of every document and whether the quality rules keep it."""
@@ -39,3 +45,19 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     index = toxicity.fit_toxicity_index(docs, read_table(spark, base_dir, "labels"))
     return toxicity.score_toxicity(docs, index).withColumn("held_out", ~learnable())
+
+
+def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    return url_filter.filter_urls(read_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The words of every document that repeat ten or more words of a benchmark item."""
+    return decontamination.find_contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The probability of every document in a mix of about half the tokens, and whether it is drawn."""
+    mixed = mixing.mix_documents(read_table(spark, base_dir, "documents"), MIX_POWERS)
+    return mixed.select("_row.doc_id", F.col("_probability").alias("probability"), F.col("_drawn").alias("drawn"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,21 +30,16 @@ def word_terms(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in PREFIXES if len(word) > n)]
 
 
-class TermIds(dict):
-    """Word to the ids of its indexed terms, remembered until the table holds ``limit`` words."""
+class TermCounter:
+    """Counts the indexed terms of texts; words that begin like none of them are passed over at once."""
 
-    def __init__(self, terms: dict[str, int], limit: int = 500_000) -> None:
-        super().__init__()
-        self.terms, self.limit = terms, limit
+    def __init__(self, terms: dict[str, int]) -> None:
+        self.terms, self.heads = terms, {t.rstrip("*")[: PREFIXES[0]] for t in terms}
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= self.limit:
-            self.clear()
-        found = self[word] = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
-        return found
-
-    def counts(self, text: str) -> Counter:
-        return Counter(t for found in map(self.__getitem__, _WORD.findall(text.lower())) if found for t in found)
+    def __call__(self, text: str) -> Counter:
+        heads, n = self.heads, PREFIXES[0]
+        words = [w for w in _WORD.findall(text.lower()) if w[:n] in heads]
+        return Counter(self.terms[t] for w in words for t in word_terms(w) if t in self.terms)
 
 
 @dataclass
@@ -109,7 +105,7 @@ class ExampleIndex:
         return answer
 
 
-def select_terms(documents: list[set[str]], y: np.ndarray, size: int, least: float = 4.0) -> dict[str, int]:
+def select_terms(documents: Iterable[set[str]], y: np.ndarray, size: int, least: float = 7.0) -> dict[str, int]:
     """The at most ``size`` terms whose presence differs most between the two labels, in standard errors."""
     seen, toxic = Counter(), Counter()
     for terms, label in zip(documents, y, strict=True):
@@ -125,13 +121,13 @@ def select_terms(documents: list[set[str]], y: np.ndarray, size: int, least: flo
     return {t: i for i, (_, t) in enumerate(best)}
 
 
-def build_index(sample: pd.DataFrame, size: int = 3000, k: int = 15, block: int = 64) -> ExampleIndex:
+def build_index(sample: pd.DataFrame, size: int = 1000, k: int = 15, block: int = 64) -> ExampleIndex:
     """Index labelled examples (``doc_id``, ``text``, ``y``) and calibrate the votes on them, each without itself."""
     y = sample["y"].to_numpy(float)
-    words = [Counter(_WORD.findall(t.lower())) for t in sample["text"]]
-    terms = select_terms([{t for w in c for t in word_terms(w)} for c in words], y, size) if len(np.unique(y)) == 2 else {}
-    table = TermIds(terms)
-    counts = [table.counts(t) for t in sample["text"]]
+    both = len(np.unique(y)) == 2
+    terms = select_terms(({t for w in set(_WORD.findall(text.lower())) for t in word_terms(w)} for text in sample["text"]), y, size) if both else {}
+    counter = TermCounter(terms)
+    counts = [counter(t) for t in sample["text"]]
     filled = sorted((i for i, c in enumerate(counts) if c), key=lambda i: (min(counts[i]), i))  # alike examples share blocks
     empty = [y[i] for i, c in enumerate(counts) if not c]
     seen = Counter(t for i in filled for t in counts[i])
@@ -172,7 +168,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> tuple[float,
     return float(beta[0]), float(beta[1])
 
 
-def fit_toxicity_index(docs: DataFrame, labels: DataFrame, per_class: int = 2000, max_chars: int = 20_000) -> ExampleIndex:
+def fit_toxicity_index(docs: DataFrame, labels: DataFrame, per_class: int = 1500, max_chars: int = 20_000) -> ExampleIndex:
     """Index a bounded sample of the documents labelled in ``labels.toxic`` (see ``labelled_texts``)."""
     return build_index(labelled_texts(docs, labels, "toxic", per_class, max_chars))
 
@@ -186,8 +182,8 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, k: int = 15) -> DataFra
     """
 
     def score(texts: pa.Array) -> dict[str, object]:
-        table = TermIds(index.terms)
-        answers = [index.score(table.counts(t or ""), k) for t in texts.to_pylist()]
+        counter = TermCounter(index.terms)
+        answers = [index.score(counter(t or ""), k) for t in texts.to_pylist()]
         p = np.array([a[0] for a in answers])
         return {
             "score": p,
