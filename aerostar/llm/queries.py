@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostar.llm import decontamination, language_id, mixing, quality_classifier, quality_rules, toxicity, url_filter
+from aerostar.llm import decontamination, language_id, mixing, near_duplicates, quality_classifier, quality_rules, toxicity, url_filter
 from aerostar.llm.samples import learnable
 from aerostar.sources.lake import read_table
 
@@ -61,3 +61,9 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The probability of every document in a mix of about half the tokens, and whether it is drawn."""
     mixed = mixing.mix_documents(read_table(spark, base_dir, "documents"), MIX_POWERS)
     return mixed.select("_row.doc_id", F.col("_probability").alias("probability"), F.col("_drawn").alias("drawn"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: 85 % of three-word shingles in common, directly or by way of others."""
+    groups = near_duplicates.find_groups(read_table(spark, base_dir, "documents"), width=3, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
