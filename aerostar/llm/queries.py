@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostar.llm import decontamination, language_id, mixing, near_duplicates, quality_classifier, quality_rules, toxicity, url_filter
+from aerostar.llm import decontamination, language_id, mixing, near_duplicates, ngram_model, quality_classifier, quality_rules, toxicity, url_filter
 from aerostar.llm.samples import learnable
 from aerostar.sources.lake import read_table
 
@@ -67,3 +67,10 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document: 85 % of three-word shingles in common, directly or by way of others."""
     groups = near_duplicates.find_groups(read_table(spark, base_dir, "documents"), width=3, percent=85)
     return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language-model scores of every document; the model does not learn from ``held_out`` rows."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scores = ngram_model.score_texts(read_table(spark, base_dir, "documents"), F.coalesce(~held_out, F.lit(True)))
+    return scores.withColumn("held_out", held_out)
