@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostar.llm import decontamination, language_id, mixing, near_duplicates, ngram_model, quality_classifier, quality_rules, toxicity, url_filter
+from aerostar.llm import decontamination, language_id, mixing, near_duplicates, ngram_model, quality_classifier, quality_rules, repeated_passages, toxicity, url_filter
 from aerostar.llm.samples import learnable
 from aerostar.sources.lake import read_table
 
@@ -74,3 +74,8 @@ def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     scores = ngram_model.score_texts(read_table(spark, base_dir, "documents"), F.coalesce(~held_out, F.lit(True)))
     return scores.withColumn("held_out", held_out)
+
+
+def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every document keeps once passages of 400 or more bytes that occur again are removed."""
+    return repeated_passages.measure_repeats(read_table(spark, base_dir, "documents"))
