@@ -52,8 +52,8 @@ def to_int_checked(c: Column | str, what: str) -> Column:
 def utc_text(ts: Column | str) -> Column:
     """A timestamp as UTC text ``yyyy-MM-dd HH:mm:ss``, with fractional seconds only when non-zero."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    local = c.cast("timestamp_ntz")
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local).cast("string")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c.cast("timestamp")), epoch).cast("string")
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -248,7 +248,7 @@ def upsert_airport(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """The time dimension after merging the delay batch's months, published and read back."""
-    months = star.batch_months(_clean(spark, base_dir))
+    months = star.months_by_id(_clean(spark, base_dir))
     wh = Warehouse.over(spark, base_dir)
     return wh.upsert("time_dim", months)
 
@@ -449,15 +449,13 @@ def lake_to_staging(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_marts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Compute, replace and read back the three country marts."""
+    """Compute and replace the three country marts, show the ten largest rows of each, and read them back."""
     wh = Warehouse(spark, _new_root(spark))
-    return mart_plans.publish_marts(wh, _t(spark, base_dir, "airports"), _t(spark, base_dir, "airlines"))
+    return mart_plans.publish_marts(wh, _t(spark, base_dir, "airports"), _t(spark, base_dir, "airlines"), show=True)
 
 
 # Delay loads ----------------------------------------------------------------------
 
-STAR = ["carrier_dim", "airport_dim", "time_dim", "ot_delay_fact"]
-
 
 def delays_to_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the delay file into a copy of the star, all or nothing; returns the check violations."""
@@ -471,6 +469,11 @@ def delays_merge_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return delay_plans.delays_merge_load(wh, _t(spark, base_dir, "delay_causes"))
 
 
+def delivery_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every delivered delay file into a fresh lake folder and account for each of its rows."""
+    return delay_plans.reconcile_deliveries(spark, _t(spark, base_dir, "delay_causes"), new_run_folder(spark, "deliveries"))
+
+
 def delays_resume_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append every delivered file's cleaned facts to a fresh lake fact folder, file by file."""
     root = new_run_folder(spark, "lake")
@@ -532,7 +535,7 @@ def dimension_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def airport_month_traffic_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per airport and month, departures in the flight records against arrivals reported in the warehouse facts."""
+    """Per airport and month, arrivals in the flight records against arrivals reported in the warehouse facts."""
     return flights.airport_month_traffic_check(_t(spark, base_dir, "flights"), _t(spark, base_dir, "ot_delay_fact"))
 
 

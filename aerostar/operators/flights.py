@@ -65,24 +65,25 @@ def flight_block_times(flights: DataFrame) -> DataFrame:
 
 
 def airport_month_traffic_check(flights: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per airport and month: departures in the flight records against arrivals reported in the delay facts.
+    """Per airport and month: arrivals in the flight records against arrivals reported in the delay facts.
 
     Both sides are aggregated to one row per (airport, month) before a full
     outer join, so the join moves one row per airport and month. Flight rows
-    need an origin and a valid year and month; facts need an airport code and
-    a month key. Columns: ``airport_code, time_id, flight_departures,
+    need a destination, a departure time (cancelled flights have none) and a
+    valid year and month; facts need an airport code and
+    a month key. Columns: ``airport_code, time_id, flight_arrivals,
     reported_arrivals`` (NULL where a side has no row).
     """
-    departures = (
-        flights.filter(F.col("origin").isNotNull() & F.col("year").isNotNull() & F.col("month").between(1, 12))
-        .groupBy(F.col("origin").alias("airport_code"), (F.col("year") * 100 + F.col("month")).cast("int").alias("time_id"))
-        .agg(F.count(F.lit(1)).alias("flight_departures"))
+    flown = (
+        flights.filter(F.col("destination").isNotNull() & F.col("dep_time").isNotNull() & F.col("year").isNotNull() & F.col("month").between(1, 12))
+        .groupBy(F.col("destination").alias("airport_code"), (F.col("year") * 100 + F.col("month")).cast("int").alias("time_id"))
+        .agg(F.count(F.lit(1)).alias("flight_arrivals"))
     )
     arrivals = (
         facts.filter(F.col("airport_code").isNotNull() & F.col("time_id").isNotNull())
         .groupBy("airport_code", "time_id")
         .agg(F.sum(F.col("arr_flights").cast("double")).alias("reported_arrivals"))
     )
-    return departures.join(arrivals, ["airport_code", "time_id"], "full_outer").select(
-        "airport_code", "time_id", "flight_departures", "reported_arrivals"
+    return flown.join(arrivals, ["airport_code", "time_id"], "full_outer").select(
+        "airport_code", "time_id", "flight_arrivals", "reported_arrivals"
     )

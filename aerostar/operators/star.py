@@ -29,6 +29,12 @@ def batch_months(clean: DataFrame) -> DataFrame:
     return clean.select("year", "month").distinct().select(month_key().alias("id"), "year", "month")
 
 
+def months_by_id(clean: DataFrame) -> DataFrame:
+    """The batch's months with one row per id; of two that share one, such as 2020-12 and 2019-112, the later year stays."""
+    latest = batch_months(clean).groupBy("id").agg(F.max(F.struct("year", "month")).alias("_m"))
+    return latest.select("id", "_m.year", "_m.month")
+
+
 def delay_fact(clean: DataFrame) -> DataFrame:
     """One fact per cleaned row: ``time_id``, both codes as given and the 15 measures as DOUBLE."""
     return clean.select(

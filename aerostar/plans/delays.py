@@ -80,7 +80,37 @@ def delays_to_warehouse(warehouse: Warehouse, delays: DataFrame, latest_names: b
 
 def in_range_months(df: DataFrame) -> DataFrame:
     """Rows whose year lies in 1000..9999 and month in 1..12."""
-    return df.filter(F.col("year").between(*YEAR_RANGE) & F.col("month").between(*MONTH_RANGE))
+    return df.filter(_month_in_range())
+
+
+def _month_in_range() -> F.Column:
+    return F.col("year").between(*YEAR_RANGE) & F.col("month").between(*MONTH_RANGE)
+
+
+def quarantine(clean: DataFrame, path: str) -> None:
+    """Store the complete rows with an out-of-range month, by delivered file.
+
+    A file's rows replace those stored for it before, so a rerun changes nothing.
+    """
+    lake.overwrite_partitions(clean.filter(~_month_in_range()), path, ["source_file"])
+
+
+def reconcile_deliveries(spark: SparkSession, delays: DataFrame, root: str) -> DataFrame:
+    """Load every delivered file below ``root`` and account for each of its rows.
+
+    Per ``source_file``: rows received, dropped as incomplete, stored in
+    quarantine for their month, and loaded as facts; the last two are counted
+    in the written tables. Nothing is merged, so repeats count.
+    """
+    clean = cleaning.clean_delays_keep(delays, ["source_file", "loaded_at"])
+    quarantine(clean, f"{root}/quarantine")
+    star.fact_batch(in_range_months(clean), ["source_file"]).write.parquet(f"{root}/facts")
+    rows = lambda df, name: df.groupBy("source_file").agg(F.count(F.lit(1)).alias(name))
+    stored = rows(spark.read.schema(clean.schema).parquet(f"{root}/quarantine"), "rows_quarantined")
+    complete = rows(clean, "_complete")
+    joined = rows(delays, "rows_received").join(complete, "source_file", "left").join(stored, "source_file", "left")
+    joined = joined.join(rows(spark.read.parquet(f"{root}/facts"), "facts_loaded"), "source_file", "left").fillna(0)
+    return joined.select("source_file", "rows_received", (F.col("rows_received") - F.col("_complete")).alias("rows_dropped"), "rows_quarantined", "facts_loaded")
 
 
 def latest_per_grain(clean: DataFrame) -> DataFrame:
@@ -105,7 +135,7 @@ def merge_facts(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFra
     grain is in the batch take the batch measures and keep their ids (every
     repeat of a target grain is updated); other target facts are unchanged;
     batch grains absent from the target are new. NULL grain parts never
-    match. The target is shuffled once, by a left outer join.
+    match.
     """
     hits = batch.select(*GRAIN, *[F.col(m).alias(f"_b_{m}") for m in MEASURES], F.lit(True).alias("_hit"))
     joined = target.join(hits, GRAIN, "left_outer")
@@ -119,7 +149,8 @@ def merge_facts(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFra
 def delays_merge_load(warehouse: Warehouse, delays: DataFrame) -> DataFrame:
     """Rerunnable load: merge a delay batch into the star, updating known facts in place and keeping their ids.
 
-    Rows with out-of-range months are quarantined (not loaded). Dimensions
+    Rows with out-of-range months are stored in the warehouse's
+    ``delay_quarantine`` folder and not loaded. Dimensions
     take the latest-loaded name of each code; facts of a known grain take the
     batch's latest measures; new grains get fresh ids after the largest id.
     The fact table is partitioned by month: only the months the batch holds
@@ -129,12 +160,14 @@ def delays_merge_load(warehouse: Warehouse, delays: DataFrame) -> DataFrame:
     """
     for t in ("carrier_dim", "airport_dim", "time_dim", "ot_delay_fact"):
         warehouse.ensure(t)
-    clean = materialize(in_range_months(cleaning.clean_delays_keep(delays, ["loaded_at"])))
+    complete = materialize(cleaning.clean_delays_keep(delays, ["loaded_at", "source_file"]))
+    quarantine(complete, warehouse.path("delay_quarantine"))
+    clean = in_range_months(complete)
     carriers = loading.latest_name_per_code(clean, "carrier", "carrier_name").select(F.col("carrier").alias("carrier_code"), "carrier_name")
     airports = loading.latest_name_per_code(clean, "airport", "airport_name").select(F.col("airport").alias("airport_code"), "airport_name")
     warehouse.upsert("carrier_dim", carriers)
     warehouse.upsert("airport_dim", airports)
-    warehouse.upsert("time_dim", star.batch_months(clean))
+    warehouse.upsert("time_dim", star.months_by_id(clean))
     batch = materialize(latest_per_grain(clean))
     # One value per reporting month in the batch: a short list that prunes the fact partitions read.
     months = [r["time_id"] for r in batch.select("time_id").distinct().collect()]
@@ -176,9 +209,10 @@ def pending_files(delays: DataFrame, done: DataFrame) -> list[tuple[str, int]]:
     return [(r["source_file"], int(r["_rows"])) for r in todo.orderBy("_first", "source_file").collect()]
 
 
-def file_batches(files: list[tuple[str, int]], max_rows: int, max_files: int) -> list[list[str]]:
+def file_batches(files: list[tuple[str, int]], max_rows: int | None = None, max_files: int | None = None) -> list[list[str]]:
     """Split the ordered files into consecutive batches of at most ``max_rows`` rows and ``max_files`` files
-    (a single larger file forms a batch of its own)."""
+    (a single larger file forms a batch of its own); without limits all files form one batch."""
+    max_rows, max_files = max_rows or float("inf"), max_files or float("inf")
     batches, current, rows = [], [], 0
     for name, n in files:
         if current and (rows + n > max_rows or len(current) >= max_files):
@@ -196,15 +230,16 @@ def delays_resume_load(
     delays: DataFrame,
     out_path: str,
     ledger_path: str,
-    max_rows_per_batch: int = 50_000_000,
-    files_per_batch: int = 10_000,
+    max_rows_per_batch: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append each delivered file's cleaned fact rows to ``out_path`` exactly once, resuming after a stop.
 
     The fact folder is partitioned by ``source_file``. Files are taken in
-    order of their earliest ``loaded_at`` and grouped into batches of at most
-    ``max_rows_per_batch`` rows (and ``files_per_batch`` files), so a stop
-    loses at most one batch of work. Each batch is written with dynamic
+    order of their earliest ``loaded_at``. All pending files are loaded in one
+    pass over the table unless ``max_rows_per_batch`` or ``files_per_batch``
+    asks for smaller batches, which lose less work when stopped but read the
+    table once each. Each batch is written with dynamic
     partition overwrite, which replaces a file's partition as a whole, and
     only then are its files recorded in the ledger at ``ledger_path``. A
     restart skips recorded files and rewrites any file whose rows were partly

@@ -24,9 +24,9 @@ def _declared(df: DataFrame, name: str) -> DataFrame:
 def publish_marts(warehouse: Warehouse, airports: DataFrame, airlines: DataFrame, show: bool = False) -> DataFrame:
     """Compute and replace the three country marts; return them read back as one labelled frame.
 
-    Counts are narrowed to INT (an overflow raises before anything is
-    written) and each mart keeps its declared columns. With ``show`` the ten
-    largest rows of each mart are printed.
+    Counts are narrowed to INT (an overflow raises before that mart is
+    replaced) and each mart keeps its declared columns. With ``show`` the ten
+    largest rows of each published mart are printed.
     """
     computed = {
         "airports_per_country": marts.mart_casts(marts.airports_per_country(airports)),
@@ -36,7 +36,8 @@ def publish_marts(warehouse: Warehouse, airports: DataFrame, airlines: DataFrame
     for name, df in computed.items():
         warehouse.replace(name, _declared(df, name))
     if show:
-        marts.top_countries(airlines, airports).show(30, truncate=False)
+        for name, metric in (("airports_per_country", "count"), ("airlines_per_country", "count"), ("avg_airlines_per_airport", "avg_airlines_per_airport")):
+            marts.top_rows(warehouse.read(name), metric).show(truncate=False)
     return read_marts(warehouse)
 
 

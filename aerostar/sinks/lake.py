@@ -12,6 +12,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 EXPORT_FORMATS = ("parquet", "csv")
 
@@ -43,6 +45,20 @@ CSV_READ_OPTIONS = {
 }
 
 
+def protect_null_marker(df: DataFrame) -> DataFrame:
+    """Add a backslash to text values that read like the NULL marker, so that CSV keeps them apart from NULL."""
+    c = lambda f: F.col(f"`{f.name}`")
+    mark = lambda f: F.when(c(f).rlike(r"^\\+N\z"), F.concat(F.lit("\\"), c(f))).otherwise(c(f)).alias(f.name)
+    return df.select(*(mark(f) if isinstance(f.dataType, T.StringType) else c(f) for f in df.schema.fields))
+
+
+def restore_null_marker(df: DataFrame) -> DataFrame:
+    """Undo :func:`protect_null_marker` after reading."""
+    c = lambda f: F.col(f"`{f.name}`")
+    mark = lambda f: F.when(c(f).rlike(r"^\\\\+N\z"), F.substring(c(f), 2, 2147483647)).otherwise(c(f)).alias(f.name)
+    return df.select(*(mark(f) if isinstance(f.dataType, T.StringType) else c(f) for f in df.schema.fields))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -113,13 +129,16 @@ def lake_export(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parqu
     fmt = (fmt or "").lower()
     if fmt not in EXPORT_FORMATS:
         raise ValueError(f"unsupported export format {fmt!r}; use one of {EXPORT_FORMATS}")
-    replace_path(spark, df, path, fmt, CSV_WRITE_OPTIONS if fmt == "csv" else None)
+    if fmt == "csv":
+        replace_path(spark, protect_null_marker(df), path, fmt, CSV_WRITE_OPTIONS)
+    else:
+        replace_path(spark, df, path, fmt)
 
 
 def read_export(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
     """Read back an export written by :func:`lake_export`."""
     if fmt == "csv":
-        return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+        return restore_null_marker(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path))
     return spark.read.schema(schema).parquet(path)
 
 

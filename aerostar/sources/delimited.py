@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerostar.operators.cleaning import require_columns
 from aerostar.schemas import DELAY_COLUMNS, DELAY_FILE_SCHEMA
-from aerostar.sinks.lake import CSV_READ_OPTIONS, replace_path
+from aerostar.sinks.lake import CSV_READ_OPTIONS, replace_path, restore_null_marker
 
 # Text values that pandas' CSV reader turns into a missing value by default,
 # compared exactly and case-sensitively.
@@ -51,7 +51,7 @@ def csv_scan(spark: SparkSession, path: str, options: dict | None = None) -> Dat
     padding survive when the file was written with the options in
     :mod:`aerostar.sinks.lake`.
     """
-    text = read_csv_text(spark, path, options)
+    text = restore_null_marker(read_csv_text(spark, path, options))
     require_columns(text, DELAY_COLUMNS, "delay CSV header")
     return text.select(*[F.col(f"`{c}`").cast(DELAY_FILE_SCHEMA[c].dataType).alias(c) for c in DELAY_COLUMNS])
 

@@ -33,19 +33,29 @@ def ok_responses(responses: DataFrame, feeds: list[str]) -> DataFrame:
     return responses.filter(F.col("feed").isin(feeds) & (F.col("http_status") == 200))
 
 
+def _whole_value(column: str, kind: str, options: dict | None = None) -> F.Column:
+    """The JSON value that ``column`` holds, NULL unless the whole text is one such value.
+
+    Spark's parser stops at the end of the first value; inside an object,
+    text after it is an error.
+    """
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"} | (options or {})
+    parsed = F.from_json(F.concat(F.lit('{"r":'), F.col(column), F.lit("}")), f"r {kind}, _corrupt string", opts)
+    return F.when(parsed["_corrupt"].isNull(), parsed["r"])
+
+
 def feed_rows(responses: DataFrame, columns: list[str], feed: str = "airlines") -> DataFrame:
     """One row per element of each envelope's ``rows`` list: ``response_id, pos`` and ``columns`` as strings.
 
     Keys match case-sensitively; a missing key or JSON null gives NULL; other
-    keys are dropped. Bodies that are ``{}``, hold an empty list, are not an
-    object with a ``rows`` list or are not valid JSON give no rows.
+    keys are dropped. An element that is not an object gives a row of NULLs.
+    Bodies that are ``{}``, hold an empty list, are not an object with a
+    ``rows`` list or are not valid JSON from end to end give no rows.
     """
     record = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    envelope = T.StructType([T.StructField("rows", T.ArrayType(record))])
-    parsed = ok_responses(responses, [feed]).select(
-        "response_id", F.from_json("body", envelope, {"mode": "PERMISSIVE"}).alias("_env")
-    )
-    exploded = parsed.select("response_id", F.posexplode("_env.rows").alias("pos", "_rec"))
+    parsed = ok_responses(responses, [feed]).select("response_id", _whole_value("body", "struct<rows: array<string>>").alias("_env"))
+    exploded = parsed.select("response_id", F.posexplode("_env.rows").alias("pos", "_text"))
+    exploded = exploded.withColumn("_rec", F.from_json("_text", record, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}))
     return exploded.select("response_id", F.col("pos").cast("int"), *[F.col(f"_rec.`{c}`").alias(c) for c in columns])
 
 
@@ -187,24 +197,20 @@ def snapshot_scan(snapshots: DataFrame, fields: list[str] | None = None) -> Data
     """Parse snapshot lines of record literals into ``version``, the fields and ``corrupt_record``.
 
     Strings may be single- or double-quoted. A line that is not such a
-    literal, is truncated, or holds a bare ``None``, ``True``/``False`` or a
+    literal from end to end, is truncated, or holds a bare ``None``, ``True``/``False`` or a
     ``\\x`` escape is reported: its fields are NULL and ``corrupt_record``
     holds the whole line. Keys match case-sensitively; absent keys are NULL.
     """
     fields = fields or SNAPSHOT_FIELDS
-    schema = T.StructType(
-        [T.StructField(c, T.StringType()) for c in fields] + [T.StructField("_corrupt", T.StringType())]
-    )
+    record = T.StructType([T.StructField(c, T.StringType()) for c in fields])
     options = {
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": "_corrupt",
         "allowSingleQuotes": "true",
         "allowUnquotedFieldNames": "false",
         "allowBackslashEscapingAnyCharacter": "false",
         "allowNonNumericNumbers": "false",
     }
-    parsed = snapshots.select("version", "rows", F.from_json("rows", schema, options).alias("_r"))
-    bad = F.col("_r").isNull() | F.col("_r._corrupt").isNotNull()
+    parsed = snapshots.select("version", "rows", _whole_value("rows", record.simpleString(), options).alias("_r"))
+    bad = F.col("_r").isNull()
     cols = [F.when(~bad, F.col(f"_r.`{c}`")).alias(c) for c in fields]
     return parsed.select("version", *cols, F.when(bad, F.col("rows")).alias("corrupt_record"))
 
