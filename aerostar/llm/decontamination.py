@@ -12,6 +12,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Entries of the table of window openings that spares most positions the full hash.
+OPENINGS = 1 << 18
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -21,10 +23,16 @@ def normalized_words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 
-def _windows(words: Column, width: int) -> Column:
-    """Hashes of all runs of ``width`` words."""
+def _opening(words: Column, start: Column | int, width: int) -> Column:
+    """A small number for the first two words of the run of ``width`` words at ``start``."""
+    return F.xxhash64(*(F.element_at(words, start + i) for i in range(min(2, width)))).bitwiseAND(F.lit(OPENINGS - 1))
+
+
+def _windows(words: Column, width: int, openings: bytearray) -> Column:
+    """Start and hash of the runs of ``width`` words that open like a benchmark window."""
     starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - (width - 1))).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, width)))
+    likely = F.filter(starts, lambda i: F.substr(F.lit(openings), _opening(words, i, width) + 1, F.lit(1)) == F.lit(bytearray(b"\1")))
+    return F.transform(likely, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i, width)).alias("hash")))
 
 
 def benchmark_windows(benchmark: DataFrame, width: int = 10) -> DataFrame:
@@ -54,18 +62,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, b
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("_row"), normalized_words(F.col("text")).alias("_words"))
     found = None
     for length in sorted({width, *lengths}, reverse=True):
-        # The widest scan also carries one extra entry per document, so that clean documents stay in the result.
-        hashes = _windows(F.col("_words"), length)
-        scan = rows.select("*", F.posexplode(F.array_append(hashes, F.lit(None).cast("long")) if length == width else hashes).alias("_at", "hash"))
         of_length = windows.filter(F.col("length") == length).drop("length")
-        same = (scan["hash"] == of_length["hash"]) & (F.slice("_words", F.col("_at") + 1, length) == F.col("window"))
-        hits = scan.join(F.broadcast(of_length) if small else of_length, same, "left").filter(F.col("window").isNotNull() | scan["hash"].isNull())
-        hits = hits.select("_row", "doc_id", F.size("_words").alias("_n"), F.when(F.col("window").isNotNull(), F.struct("_at", F.lit(length).alias("_length"))).alias("_hit"), "items")
+        openings = bytearray(OPENINGS)
+        for r in of_length.select(_opening(F.col("window"), F.lit(1), length).alias("at")).distinct().collect():
+            openings[r["at"]] = 1
+        # The widest scan also carries one empty entry per document, so that clean documents stay in the result.
+        found_at = _windows(F.col("_words"), length, openings)
+        scan = rows.select("*", F.explode(F.array_append(found_at, F.lit(None)) if length == width else found_at).alias("_w")).select("*", "_w.at", "_w.hash")
+        same = (scan["hash"] == of_length["hash"]) & (F.slice("_words", F.col("at"), length) == F.col("window"))
+        hits = scan.join(F.broadcast(of_length) if small else of_length, same, "left").filter(F.col("window").isNotNull() | F.col("at").isNull())
+        hits = hits.select("_row", "doc_id", F.size("_words").alias("_n"), F.when(F.col("window").isNotNull(), F.struct("at", F.lit(length).alias("length"))).alias("_hit"), "items")
         found = hits if found is None else found.unionByName(hits)
     per_row = found.groupBy("_row").agg(
         F.first("doc_id", ignorenulls=True).alias("doc_id"), F.max("_n").alias("_n"), F.collect_set("_hit").alias("_hits"), F.flatten(F.collect_set("items")).alias("_items")
     )
-    hit = F.array_distinct(F.flatten(F.transform("_hits", lambda h: F.sequence(h["_at"], h["_at"] + h["_length"] - 1))))
+    hit = F.array_distinct(F.flatten(F.transform("_hits", lambda h: F.sequence(h["at"], h["at"] + h["length"] - 1))))
     items = F.array_sort(F.array_distinct("_items"))
     return per_row.select(
         "doc_id",
