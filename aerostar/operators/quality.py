@@ -73,7 +73,7 @@ def batch_range_violations(clean: DataFrame) -> DataFrame:
 def batch_foreign_key_violations(facts: DataFrame, carrier_dim: DataFrame, airport_dim: DataFrame, time_dim: DataFrame) -> DataFrame:
     """Foreign-key check of warehouse-shaped facts against the three dimensions.
 
-    The facts are reduced once to one row per (month, carrier, airport) with
+    Each use of the facts reduces them to one row per (month, carrier, airport) with
     its fact count; the three key checks all read that reduced frame.
     """
     grains = facts.groupBy("time_id", "carrier_code", "airport_code").agg(F.count(F.lit(1)).alias("_facts"))
