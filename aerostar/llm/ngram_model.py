@@ -158,6 +158,13 @@ def build_filter(docs: DataFrame, n_tokens: int, most_bytes: int = 64 << 20, tok
     return CountFilter(np.frombuffer(b"".join(parts) or b"\0", np.uint8), sizes, np.cumsum(lengths) - lengths, floors)
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` tokens: all that reach the lowest count, of four steps per doubling, that few enough reach."""
+    steps = sorted({int(2 ** (i / 4)) for i in range(200)})
+    reached = counts.agg(*(F.count_if(F.col("n") >= s).alias(str(s)) for s in steps)).first()
+    return counts.filter(F.col("n") >= next((s for s in steps if reached[str(s)] <= most), steps[-1]))
+
+
 def score_texts(docs: DataFrame, learns: Column, pair_weight: float = 0.4, frequent: int = 200_000) -> DataFrame:
     """Every document's token counts, base score and model score, learning from the rows where ``learns`` holds.
 
@@ -166,7 +173,7 @@ def score_texts(docs: DataFrame, learns: Column, pair_weight: float = 0.4, frequ
     probability with the share of the preceding word's occurrences that the
     word followed, read from the filter. NULL and empty texts have the end
     token only. With nothing to learn from, every count is 0. The counts of
-    the ``frequent`` most common tokens are sent to every worker; others are
+    at most ``frequent`` common tokens are sent to every worker; others are
     looked up by a join. Only ``doc_id``, ``text`` and the columns of
     ``learns`` are read; repeated rows each get a row.
     """
@@ -174,7 +181,7 @@ def score_texts(docs: DataFrame, learns: Column, pair_weight: float = 0.4, frequ
     counts = materialize(count_words(known), "word-counts")
     totals = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
     n, base = totals["n"] or 0, float(np.log10((totals["n"] or 0) + 0.5 * (totals["v"] + 1)))
-    top = counts.orderBy(F.desc("n"), "token").limit(frequent).toPandas()
+    top = _most_frequent(counts, frequent).toPandas()
     common = np.sort(top["token"].to_numpy(np.int64).view(np.uint64))
     common_n = top["n"].to_numpy(np.int64)[np.argsort(top["token"].to_numpy(np.int64).view(np.uint64))]
     model = docs.sparkSession.sparkContext.broadcast((build_filter(known, n), common, common_n))

@@ -26,7 +26,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: in
     corpus is not shuffled.
     """
     usable = labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("y")).filter(F.col("_id").isNotNull() & learnable("_id"))
-    chosen = [usable.filter(F.col("y") == y).orderBy(F.xxhash64("_id"), "_id").limit(per_class) for y in (0, 1)]
+    sizes = {r["y"]: r["count"] for r in usable.groupBy("y").count().collect()}
+    u = F.pmod(F.xxhash64("_id"), F.lit(1 << 40)) / (1 << 40)
+    # Twice the wanted share is enough to choose from, however many rows there are.
+    likely = [usable.filter((F.col("y") == y) & (u <= 2 * per_class / sizes.get(y, 1))) for y in (0, 1)]
+    chosen = [rows.orderBy(u, "_id").limit(per_class) for rows in likely]
     texts = docs.select(F.col("doc_id").alias("_id"), F.coalesce("text", F.lit("")).alias("text"))
     sample = texts.filter(F.length("text") <= max_chars).join(F.broadcast(chosen[0].union(chosen[1])), "_id")
     return sample.toPandas().sort_values(["_id", "text"], ignore_index=True).rename(columns={"_id": "doc_id"})
