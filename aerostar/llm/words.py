@@ -38,6 +38,9 @@ class _Powers:
     def __init__(self) -> None:
         self.up = self.down = np.ones(1, np.uint64)
 
+    def __reduce__(self) -> tuple:
+        return _Powers, ()  # each worker grows its own
+
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) <= n:
             steps = np.ones(max(n + 1, _BLOCK + 1), np.uint64)
