@@ -184,11 +184,13 @@ def score_texts(docs: DataFrame, learns: Column, pair_weight: float = 0.4, frequ
     top = _most_frequent(counts, frequent).toPandas()
     common = np.sort(top["token"].to_numpy(np.int64).view(np.uint64))
     common_n = top["n"].to_numpy(np.int64)[np.argsort(top["token"].to_numpy(np.int64).view(np.uint64))]
-    model = docs.sparkSession.sparkContext.broadcast((build_filter(known, n), common, common_n))
+    built = build_filter(known, n)
+    model = docs.sparkSession.sparkContext.broadcast((built.bits, built.sizes, built.offsets, built.floors, common, common_n))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stored, common, common_n = model.value
+        *parts, common, common_n = model.value
+        stored = CountFilter(*parts)
         for batch in batches:
             if not batch.num_rows:
                 continue
