@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerostar.llm.words import mix, utf8_column, word_hashes
+from aerostar.llm.words import mix, text_slices, utf8_column, word_hashes
 from aerostar.session import materialize
 
 END = np.uint64(0x5EED0E0D)
 _PROBES, _BITS_PER_ENTRY = 4, 8
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
-_SLICE = 1_000_000
+_SLICE = 1 << 17
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,7 +59,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                found, n = _tally(tokens(batch.column(0))[0])
+                found, n = _tally(np.concatenate([tokens(part.column(0))[0] for part in text_slices([batch], 0)]))
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["token", "n"])
 
     return docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
@@ -76,6 +76,9 @@ class CountFilter:
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """The rounded count of each hash, 0 if it was never entered (or, rarely, a little too much)."""
+        return np.concatenate([np.zeros(0)] + [self._counts(hashes[k : k + _SLICE]) for k in range(0, len(hashes), _SLICE)])
+
+    def _counts(self, hashes: np.ndarray) -> np.ndarray:
         segment = (hashes >> np.uint64(64 - (len(self.sizes) - 1).bit_length())).astype(np.int64) if len(self.sizes) > 1 else np.zeros(len(hashes), np.int64)
         mark = hashes & _LOW
         level = np.zeros(len(hashes), np.int64)
@@ -132,8 +135,11 @@ def build_filter(docs: DataFrame, n_tokens: int, most_bytes: int = 64 << 20, tok
         for batch in batches:
             if not batch.num_rows:
                 continue
-            token, before, _ = tokens(batch.column(0))
-            found, n = _tally(np.concatenate([token, pair_hashes(before, token)]))
+            hashes = []
+            for part in text_slices([batch], 0):
+                token, before, _ = tokens(part.column(0))
+                hashes += [token, pair_hashes(before, token)]
+            found, n = _tally(np.concatenate(hashes))
             edges = np.searchsorted(found >> shift, np.arange(segments + 1, dtype=np.uint64))
             parts = [(found[a:b] & _LOW).astype(np.uint32).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
             times = [n[a:b].astype(np.uint32).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
@@ -191,9 +197,7 @@ def score_texts(docs: DataFrame, learns: Column, pair_weight: float = 0.4, frequ
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *parts, common, common_n = model.value
         stored = CountFilter(*parts)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in text_slices(batches, 2):
             token, before, starts = tokens(batch.column(2))
             exact = np.full(len(token), -1.0)
             if len(common):
@@ -202,7 +206,7 @@ def score_texts(docs: DataFrame, learns: Column, pair_weight: float = 0.4, frequ
             rare = exact < 0
             word_n = np.where(rare, 0.0, exact)
             word_n[rare] = stored.counts(token[rare])
-            pair_n = np.concatenate([stored.counts(pair_hashes(before[k : k + _SLICE], token[k : k + _SLICE])) for k in range(0, len(token), _SLICE)])
+            pair_n = stored.counts(pair_hashes(before, token))
             before_n = np.concatenate([[0.0], word_n[:-1]])
             before_n[starts[:-1]] = word_n[starts[1:] - 1]
             p = (1 - pair_weight) * (word_n + 0.5) / 10**base + pair_weight * np.minimum(1, pair_n / np.maximum(before_n, 1))

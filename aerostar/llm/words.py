@@ -8,8 +8,11 @@ between tasks and machines.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -88,6 +91,21 @@ def utf8_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """All rows of ``batches`` in slices of about ``most_bytes`` of text; a longer text has a slice of its own.
+
+    Arrays made from a slice are small enough to be reused from memory at
+    hand, which takes a fraction of the time that fresh pages do.
+    """
+    for batch in batches:
+        if batch.num_rows:
+            lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+            part = np.cumsum(lengths, dtype=np.int64) // most_bytes
+            edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+            for low, high in zip(edges[:-1], edges[1:], strict=True):
+                yield batch.slice(low, high - low)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, longest: int | None = None, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and hash of every word, in order; words of more than ``longest`` bytes are cut into pieces.
 
