@@ -184,7 +184,7 @@ def delay_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def star_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned delay rows split into carrier, airport, time and fact frames, as one labelled frame."""
-    return star.star_split(_clean(spark, base_dir))
+    return star.star_split(materialize(_clean(spark, base_dir)))
 
 
 # Checks -----------------------------------------------------------------------
@@ -208,12 +208,8 @@ def _latest_batch_dims(spark: SparkSession, base_dir: str) -> tuple[DataFrame, D
 
 def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names held by two or more codes once the batch's latest names are merged into the dimensions."""
-    carriers, airports = _latest_batch_dims(spark, base_dir)
-    merged_c = loading.upsert(_t(spark, base_dir, "carrier_dim"), carriers, "carrier_code")
-    merged_a = loading.upsert(_t(spark, base_dir, "airport_dim"), airports, "airport_code")
-    return quality.name_violations(merged_c, "carrier_code", "carrier_name", "carrier_dim").unionByName(
-        quality.name_violations(merged_a, "airport_code", "airport_name", "airport_dim")
-    )
+    clean = cleaning.clean_delays_keep(_t(spark, base_dir, "delay_causes"), ["loaded_at"])
+    return quality.merged_name_violations(clean, _t(spark, base_dir, "carrier_dim"), _t(spark, base_dir, "airport_dim"))
 
 
 def check_range(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -520,7 +516,7 @@ def ensure_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flight_block_times(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per route, block minutes between the departure and arrival clock times against air time."""
+    """Per route, minutes between the local departure and arrival clock times, and air time."""
     return flights.flight_block_times(_t(spark, base_dir, "flights"))
 
 
@@ -530,7 +526,7 @@ def carrier_on_time_by_airport(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dimension_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Carrier and airport names as dated versions: consecutive months under one name form a version."""
+    """Carrier and airport names as dated versions; a change of spelling opens none."""
     return history.dimension_name_history(_t(spark, base_dir, "delay_causes"))
 
 

@@ -1,4 +1,4 @@
--- Per route, block minutes between the departure and arrival clock times against air time.
+-- Per route, minutes between the local departure and arrival clock times, and air time.
 WITH clocks AS (
     SELECT origin, destination, air_time,
            CASE WHEN regexp_matches(dep_time, '^[0-9]{2}:[0-9]{2}$')
@@ -13,9 +13,9 @@ WITH clocks AS (
     WHERE origin IS NOT NULL AND destination IS NOT NULL
 ),
 timed AS (
-    SELECT origin, destination, air_time, ((arr_min - dep_min) % 1440 + 1440) % 1440 AS block
+    SELECT origin, destination, air_time, ((arr_min - dep_min) % 1440 + 1440) % 1440 AS clock
     FROM clocks WHERE dep_min IS NOT NULL AND arr_min IS NOT NULL
 )
-SELECT origin, destination, count(*) AS timed_flights, avg(CAST(block AS DOUBLE)) AS avg_block_minutes,
-       avg(air_time) AS avg_air_time, avg(CASE WHEN air_time IS NOT NULL THEN block - air_time END) AS avg_taxi_minutes
+SELECT origin, destination, count(*) AS timed_flights, avg(CAST(clock AS DOUBLE)) AS avg_clock_minutes,
+       avg(air_time) AS avg_air_time
 FROM timed GROUP BY origin, destination

@@ -45,22 +45,21 @@ def minutes_of_day(clock) -> F.Column:
 
 
 def flight_block_times(flights: DataFrame) -> DataFrame:
-    """Per directed route: block minutes from departure to arrival clock times (crossing midnight) against air time.
+    """Per directed route: minutes between the departure and arrival clock times (crossing midnight), and air time.
 
-    Only rows with both clock times valid count. ``avg_taxi_minutes`` is the
-    mean of block minutes minus air time over rows that also have an air time.
+    Only rows with both clock times valid count. Both are local times, so
+    between time zones the clock minutes differ from the time under way.
     """
     timed = flights.filter(F.col("origin").isNotNull() & F.col("destination").isNotNull()).select(
         "origin",
         "destination",
         "air_time",
-        F.pmod(minutes_of_day("arr_time") - minutes_of_day("dep_time"), F.lit(1440)).alias("block"),
-    ).filter(F.col("block").isNotNull())
+        F.pmod(minutes_of_day("arr_time") - minutes_of_day("dep_time"), F.lit(1440)).alias("clock"),
+    ).filter(F.col("clock").isNotNull())
     return timed.groupBy("origin", "destination").agg(
         F.count(F.lit(1)).alias("timed_flights"),
-        F.avg(F.col("block").cast("double")).alias("avg_block_minutes"),
+        F.avg(F.col("clock").cast("double")).alias("avg_clock_minutes"),
         F.avg("air_time").alias("avg_air_time"),
-        F.avg(F.when(F.col("air_time").isNotNull(), F.col("block") - F.col("air_time"))).alias("avg_taxi_minutes"),
     )
 
 

@@ -101,37 +101,37 @@ def feed_snapshot_changes(airlines: DataFrame) -> DataFrame:
     )
 
 
-def name_versions(delays: DataFrame, code: str, name: str, dimension: str) -> DataFrame:
-    """Dated versions of the names a code reported under: consecutive months with one name form a version.
+def _month_before(month: F.Column) -> F.Column:
+    """The month before a ``YYYYMM`` key."""
+    return F.when(month % 100 == 1, month - 89).otherwise(month - 1)
+
+
+def dimension_name_history(delays: DataFrame) -> DataFrame:
+    """Dated versions of the names that carrier and airport codes reported under.
 
     Per (code, reporting month) the name of the latest-loaded row counts (ties:
-    greatest name), found with a partial aggregate. Months are then ordered
-    per code and a new version starts whenever the name changes, so a name
-    that comes back later starts a new version. The window holds one row per
-    month of one code. Columns: ``dimension, code, name, valid_from, valid_to,
-    months, is_current``; ``valid_to`` is the last month of the version.
+    greatest name), found with a partial aggregate; blank names are ignored. A
+    new version starts when the name changes by more than case, padding or
+    Unicode form, and shows the spelling of its last month. It is in force
+    until the month before the next version, so months without rows have a
+    name too. The window holds one row per month of one code. Columns:
+    ``dimension, code, name, valid_from, valid_to, months, is_current``;
+    ``months`` counts the months with rows.
     """
-    rows = delays.filter(
-        F.col(code).isNotNull() & F.col(name).isNotNull() & F.col("year").between(1000, 9999) & F.col("month").between(1, 12)
-    )
-    monthly = rows.groupBy(F.col(code).alias("code"), month_key().alias("month")).agg(
-        F.max(F.struct(F.col("loaded_at"), F.col(name))).alias("_best")
-    ).select("code", "month", F.col(f"_best.{name}").alias("name"))
-    order = Window.partitionBy("code").orderBy("month")
-    changed = F.coalesce(~F.col("name").eqNullSafe(F.lag("name").over(order)), F.lit(True))
-    runs = monthly.withColumn("_version", F.sum(changed.cast("int")).over(order))
-    versions = runs.groupBy("code", "_version", "name").agg(
-        F.min("month").alias("valid_from"), F.max("month").alias("valid_to"), F.count(F.lit(1)).alias("months")
+    part = lambda kind: F.struct(F.lit(kind).alias("dimension"), F.col(kind).alias("code"), F.col(f"{kind}_name").alias("name"))
+    rows = delays.filter(F.col("year").between(1000, 9999) & F.col("month").between(1, 12))
+    rows = rows.select(F.explode(F.array(part("carrier"), part("airport"))).alias("_d"), month_key().alias("month"), "loaded_at").select("_d.*", "month", "loaded_at")
+    rows = rows.filter(F.col("code").isNotNull() & (F.trim("name") != ""))
+    monthly = rows.groupBy("dimension", "code", "month").agg(F.max(F.struct("loaded_at", "name")).alias("_best")).select("dimension", "code", "month", "_best.name")
+    order = Window.partitionBy("dimension", "code").orderBy("month")
+    plain = lambda name: F.collate(F.trim(name), "UNICODE_CI")
+    changed = F.coalesce(plain(F.col("name")) != plain(F.lag("name").over(order)), F.lit(True))
+    runs = monthly.withColumn("_changed", changed).withColumn("_version", F.sum(F.col("_changed").cast("int")).over(order))
+    versions = runs.groupBy("dimension", "code", "_version").agg(
+        F.max_by("name", "month").alias("name"), F.min("month").alias("valid_from"), F.max("month").alias("_last"), F.count(F.lit(1)).alias("months")
     )
-    latest = F.max("_version").over(Window.partitionBy("code"))
-    return versions.select(
-        F.lit(dimension).alias("dimension"), "code", "name", "valid_from", "valid_to", "months",
-        (F.col("_version") == latest).alias("is_current"),
-    )
-
-
-def dimension_name_history(delays: DataFrame) -> DataFrame:
-    """Dated name versions of every carrier and airport code in the delay deliveries."""
-    return name_versions(delays, "carrier", "carrier_name", "carrier").unionByName(
-        name_versions(delays, "airport", "airport_name", "airport")
+    following = F.lead("valid_from").over(Window.partitionBy("dimension", "code").orderBy("_version"))
+    return versions.withColumn("_next", following).select(
+        "dimension", "code", "name", "valid_from", F.coalesce(_month_before(F.col("_next")), "_last").alias("valid_to"), "months",
+        F.col("_next").isNull().alias("is_current"),
     )

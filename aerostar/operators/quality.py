@@ -41,25 +41,32 @@ def range_violations(months: DataFrame, year: str = "year", month: str = "month"
     return months.filter(F.coalesce(bad, F.lit(False)))
 
 
-def foreign_key_violations(facts: DataFrame, column: str, dim: DataFrame, dim_key: str, weight: str | None = None) -> DataFrame:
-    """Foreign-key check: fact key values absent from the dimension; NULL keys pass.
-
-    Columns: ``column_name, value, rows``. The fact side is first reduced to
-    one row per key value, so the anti join moves distinct keys only. With
-    ``weight`` each input row stands for that many facts.
-    """
-    rows = F.sum(weight) if weight else F.count(F.lit(1))
-    keys = facts.filter(F.col(column).isNotNull()).groupBy(column).agg(rows.cast("long").alias("rows"))
-    known = dim.select(F.col(dim_key).alias(column)).filter(F.col(column).isNotNull()).distinct()
-    orphans = keys.join(known, column, "left_anti")
-    return orphans.select(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"), "rows")
+def dimension_rows(clean: DataFrame, *more: str) -> DataFrame:
+    """Each cleaned row's carrier and airport as rows of ``table_name, code, name`` and the ``more`` columns, from one read."""
+    part = lambda table, code, name: F.struct(F.lit(table).alias("table_name"), F.col(code).alias("code"), F.col(name).alias("name"))
+    parts = F.array(part("carrier_dim", "carrier", "carrier_name"), part("airport_dim", "airport", "airport_name"))
+    return clean.select(F.explode(parts).alias("_d"), *more).select("_d.*", *more)
 
 
 def batch_key_violations(clean: DataFrame) -> DataFrame:
     """Primary-key check of one cleaned delay batch's carrier and airport frames."""
-    carriers = clean.select(F.col("carrier").alias("code"), "carrier_name").distinct()
-    airports = clean.select(F.col("airport").alias("code"), "airport_name").distinct()
-    return key_violations(carriers, "code", "carrier_dim").unionByName(key_violations(airports, "code", "airport_dim"))
+    counts = dimension_rows(clean).distinct().groupBy("table_name", "code").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.filter(F.col("code").isNull() | (F.col("rows") > 1))
+
+
+def merged_name_violations(clean: DataFrame, carrier_dim: DataFrame, airport_dim: DataFrame) -> DataFrame:
+    """Names held by two or more codes once each code of the batch has taken its latest-loaded name.
+
+    The batch is read once and reduced to a row per code before it meets the
+    dimensions. Columns: ``table_name, name, codes``.
+    """
+    latest = dimension_rows(clean, "loaded_at").groupBy("table_name", "code").agg(F.max(F.struct("loaded_at", "name")).alias("_new"))
+    held = carrier_dim.select(F.lit("carrier_dim").alias("table_name"), F.col("carrier_code").alias("code"), F.col("carrier_name").alias("_old"))
+    held = held.unionByName(airport_dim.select(F.lit("airport_dim").alias("table_name"), F.col("airport_code").alias("code"), F.col("airport_name").alias("_old")))
+    name = F.when(F.col("_new").isNotNull(), F.col("_new.name")).otherwise(F.col("_old"))
+    pairs = held.join(latest, ["table_name", "code"], "full_outer").select("table_name", "code", name.alias("name"))
+    counts = pairs.filter(F.col("name").isNotNull()).distinct().groupBy("table_name", "name").agg(F.count(F.lit(1)).alias("codes"))
+    return counts.filter(F.col("codes") > 1)
 
 
 def batch_range_violations(clean: DataFrame) -> DataFrame:
@@ -71,17 +78,19 @@ def batch_range_violations(clean: DataFrame) -> DataFrame:
 
 
 def batch_foreign_key_violations(facts: DataFrame, carrier_dim: DataFrame, airport_dim: DataFrame, time_dim: DataFrame) -> DataFrame:
-    """Foreign-key check of warehouse-shaped facts against the three dimensions.
+    """Foreign-key check of warehouse-shaped facts against the three dimensions; NULL keys pass.
 
-    Each use of the facts reduces them to one row per (month, carrier, airport) with
-    its fact count; the three key checks all read that reduced frame.
+    The facts are read once: each gives its three keys, which are counted
+    before the join. Columns: ``column_name, value, rows``.
     """
-    grains = facts.groupBy("time_id", "carrier_code", "airport_code").agg(F.count(F.lit(1)).alias("_facts"))
-    return (
-        foreign_key_violations(grains, "time_id", time_dim, "id", "_facts")
-        .unionByName(foreign_key_violations(grains, "carrier_code", carrier_dim, "carrier_code", "_facts"))
-        .unionByName(foreign_key_violations(grains, "airport_code", airport_dim, "airport_code", "_facts"))
-    )
+    dims = {"time_id": time_dim.select("id"), "carrier_code": carrier_dim.select("carrier_code"), "airport_code": airport_dim.select("airport_code")}
+    key = lambda name: F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value"))
+    keys = facts.select(F.explode(F.array(*map(key, dims))).alias("_k")).select("_k.*").filter(F.col("value").isNotNull())
+    counts = keys.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    for name, dim in dims.items():
+        known = dim.toDF("value").select(F.lit(name).alias("column_name"), F.col("value").cast("string"))
+        counts = counts.join(known, ["column_name", "value"], "left_anti")
+    return counts
 
 
 def airport_feed_coverage(airport_dim: DataFrame, airports: DataFrame) -> DataFrame:

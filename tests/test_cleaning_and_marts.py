@@ -225,7 +225,7 @@ def test_utc_text_does_not_depend_on_the_session_zone(spark):
     assert texts == ["2024-07-03 09:46:40"] * 3
 
 
-def test_block_minutes_cross_midnight(spark):
+def test_clock_minutes_cross_midnight(spark):
     from aerostar.operators.flights import flight_block_times
 
     # Clock times made up for the test, including a midnight crossing and bad values.
@@ -241,5 +241,5 @@ def test_block_minutes_cross_midnight(spark):
     )
     row = flight_block_times(df).first()
     assert row.timed_flights == 2
-    assert row.avg_block_minutes == (90 + 840) / 2
-    assert row.avg_air_time == 60.0 and row.avg_taxi_minutes == 30.0
+    assert row.avg_clock_minutes == (90 + 840) / 2
+    assert row.avg_air_time == 60.0

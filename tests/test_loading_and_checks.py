@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from aerostar import jobs
 from aerostar.operators import loading, quality, star
 from aerostar.plans import delays as delay_plans
 from aerostar.plans.warehouse import Warehouse
@@ -73,10 +74,18 @@ def test_range_violations(spark):
 
 
 def test_foreign_key_violations_skip_null(spark):
-    facts = spark.createDataFrame([("ZZ",), (None,), ("AA",)], "carrier_code string")
-    dim = spark.createDataFrame([("AA", "a")], "carrier_code string, carrier_name string")
-    out = quality.foreign_key_violations(facts, "carrier_code", dim, "carrier_code").collect()
-    assert [(r.column_name, r.value, r.rows) for r in out] == [("carrier_code", "ZZ", 1)]
+    facts = spark.createDataFrame([(1, "ZZ", "X"), (2, None, "X"), (1, "AA", None), (2, "AA", "X")], "time_id int, carrier_code string, airport_code string")
+    carriers = spark.createDataFrame([("AA",)], "carrier_code string")
+    airports = spark.createDataFrame([("X",)], "airport_code string")
+    months = spark.createDataFrame([(1,)], "id int")
+    out = quality.batch_foreign_key_violations(facts, carriers, airports, months).collect()
+    assert {(r.column_name, r.value, r.rows) for r in out} == {("carrier_code", "ZZ", 1), ("time_id", "2", 2)}
+
+
+@pytest.mark.parametrize("check", ["check_primary_key", "check_unique", "check_foreign_key", "dimension_name_history"])
+def test_delay_table_is_read_once(spark, sf001, check):
+    plan = getattr(jobs, check)(spark, sf001)._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("|")
+    assert plan.count("source_file") == 1
 
 
 def test_star_split_joins_back_to_the_cleaned_rows(spark):
@@ -240,22 +249,23 @@ def test_whole_load_over_a_snapshot(spark, scratch, sf001):
     assert len(merged_once) == before + clean.count()
 
 
-def test_name_versions_start_a_new_version_when_a_name_returns(spark):
-    from aerostar.operators.history import name_versions
+def test_name_history_ignores_spelling_and_leaves_no_gaps(spark):
+    from aerostar.operators.history import dimension_name_history
 
     rows = [
-        (2020, 1, "AA", "Alpha", "2020-02-01"),
-        (2020, 2, "AA", "Alpha", "2020-03-01"),
+        (2019, 11, "AA", "Alpha", "2020-01-01"),
+        (2019, 12, "AA", " ALPHA ", "2020-02-01"),
         (2020, 3, "AA", "Beta", "2020-04-01"),
         (2020, 3, "AA", "Gamma", "2020-03-15"),
-        (2020, 5, "AA", "Alpha", "2020-06-01"),
-        (2020, 13, "AA", "Bad", "2020-06-01"),
+        (2020, 4, "AA", "", "2020-05-01"),
+        (2021, 1, "AA", "Caf\u00e9", "2021-02-01"),
+        (2021, 2, "AA", "Cafe\u0301", "2021-03-01"),
+        (2021, 13, "AA", "Bad", "2021-06-01"),
     ]
-    df = spark.createDataFrame(rows, "year int, month int, carrier string, carrier_name string, loaded_at string").withColumn(
-        "loaded_at", F.to_timestamp("loaded_at")
-    )
-    out = sorted((r.name, r.valid_from, r.valid_to, r.months, r.is_current) for r in name_versions(df, "carrier", "carrier_name", "carrier").collect())
-    assert out == [("Alpha", 202001, 202002, 2, False), ("Alpha", 202005, 202005, 1, True), ("Beta", 202003, 202003, 1, False)]
+    df = spark.createDataFrame(rows, "year int, month int, carrier string, carrier_name string, loaded_at string")
+    df = df.withColumn("loaded_at", F.to_timestamp("loaded_at")).withColumns({c: F.lit(None).cast("string") for c in ("airport", "airport_name")})
+    out = sorted((r.valid_from, r.valid_to, r.name, r.months, r.is_current) for r in dimension_name_history(df).collect())
+    assert out == [(201911, 202002, " ALPHA ", 2, False), (202003, 202012, "Beta", 1, False), (202101, 202102, "Cafe\u0301", 2, True)]
 
 
 def test_carrier_code_crosswalk_statuses(spark):
