@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostar.llm.components import connected_components
-from aerostar.llm.words import mix, shingle_hashes, utf8_column, word_hashes
+from aerostar.llm.words import mix, shingle_hashes, text_slices, utf8_column, word_hashes
 from aerostar.session import materialize
 
 BINS, ROWS_PER_BAND = 128, 4
@@ -68,9 +68,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     """Per row: its id and key, the hash and size of its shingle set, and its bucket keys (none for an empty set)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in text_slices(batches, 2):
             words, first = word_hashes(*utf8_column(batch.column(2)))
             sets = [shingle_set(words[a:b], width) for a, b in zip(first[:-1], first[1:], strict=True)]
             sizes = np.array([len(s) for s in sets], np.int64)
@@ -112,9 +110,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, width: in
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, hub_set = None, None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in text_slices(batches, 2):
             words, first = word_hashes(*utf8_column(batch.column(2)))
             others, other_first = word_hashes(*utf8_column(batch.column(3)))
             good = np.zeros(batch.num_rows, bool)
