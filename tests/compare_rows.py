@@ -5,8 +5,18 @@ from __future__ import annotations
 import datetime
 import decimal
 import math
+from pathlib import Path
 
 import duckdb
+import pytest
+
+def table_folder(data_root: Path, folder: str) -> str:
+    """A table set under the data root; tests over a set that is not there are skipped."""
+    path = data_root / folder
+    if not path.is_dir():
+        pytest.skip(f"no {folder} tables under {data_root}")
+    return str(path)
+
 
 TABLES = [
     "delay_causes", "flights", "airports", "airlines", "airline_snapshots", "api_responses",

@@ -20,14 +20,6 @@ def sf001(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
-def table_folder(data_root: Path, folder: str) -> str:
-    """A table set under the data root; tests over a set that is not there are skipped."""
-    path = data_root / folder
-    if not path.is_dir():
-        pytest.skip(f"no {folder} tables under {data_root}")
-    return str(path)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     checkpoints = tmp_path_factory.mktemp("checkpoints")

@@ -8,7 +8,7 @@ from aerostar.sinks import lake
 from aerostar.sources import delimited, feeds
 from aerostar.sources.lake import parquet_scan
 from aerostar.plans import feeds as feed_plans
-from conftest import table_folder
+from compare_rows import table_folder
 
 RESP_DDL = "response_id long, feed string, requested_at timestamp, http_status int, body string"
 

@@ -4,8 +4,7 @@ import pytest
 
 from aerostar import jobs
 from aerostar.reference_sql import rows_sql_files
-from compare_rows import diff, duck
-from conftest import table_folder
+from compare_rows import diff, duck, table_folder
 
 NAMES = sorted(rows_sql_files())
 
