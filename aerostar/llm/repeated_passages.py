@@ -1,7 +1,7 @@
 """Remove passages that occur more than once in a corpus, by suffix arrays over shards.
 
 A passage counts from ``width`` bytes on. Each window of that width is assigned
-to the anchor inside it: the substring of ``ANCHOR`` bytes with the smallest
+to the anchor inside it: the substring of half that width with the smallest
 hash. Equal windows have equal anchors, so runs of windows (segments) are only
 compared with segments of the same anchor. Equal segments are counted, not
 compared. What differs goes to shards of about a megabyte, whose suffix arrays
@@ -22,7 +22,6 @@ from aerostar.llm.suffix_array import permuted_common_prefixes, suffix_array
 from aerostar.llm.words import RollingHash, utf8_column
 from aerostar.session import materialize
 
-ANCHOR = 200
 _BLOCK, _LONGEST_RUN = 1 << 20, 1024
 
 
@@ -44,8 +43,8 @@ def segments(data: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     parts = [(np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3]
     for low in range(0, len(data) - width + 1, _BLOCK):
         span = RollingHash(data[low : low + _BLOCK + width - 1])
-        hashes = span.windows(ANCHOR)
-        anchors = _smallest_in_reach(hashes, width - ANCHOR + 1)
+        hashes = span.windows(width // 2)
+        anchors = _smallest_in_reach(hashes, width - width // 2 + 1)
         new = np.concatenate([[True], anchors[1:] != anchors[:-1]])
         first = np.flatnonzero(new)
         if np.diff(first, append=len(anchors)).max() > _LONGEST_RUN:

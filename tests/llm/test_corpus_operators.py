@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 import plain
 from aerostar.llm import (
     boosting, decontamination, language_id, mixing, near_duplicates, ngram_model, quality_classifier, quality_rules, repeated_passages, suffix_array, toxicity, url_filter,
@@ -97,6 +98,16 @@ def test_repeated_passages_match_the_plain_version(docs, texts, monkeypatch):
     assert by_id(repeated_passages.measure_repeats(docs), *columns) == expected
 
 
+def test_corpus_loses_repeated_passages_of_just_over_fifty_words(spark):
+    rng = random.Random(5)
+    passage = sentence(rng, 51, ["elm", "oak", "ash", "yew"])
+    assert 250 <= len(passage) < 400
+    own = [(sentence(rng, 60) + "\n", "\n" + sentence(rng, 60)) for _ in range(3)]
+    df = spark.createDataFrame([(i, a + passage + b) for i, (a, b) in enumerate(own)], "doc_id long, text string")
+    kept = corpus_pipeline.cut_repeated_passages(spark, df, "")
+    assert by_id(kept, "text") == [((a + b).replace("\n\n", ""),) for a, b in own]
+
+
 def test_suffix_arrays_sort_all_suffixes():
     rng = np.random.default_rng(1)
     for size in (1, 2, 5, 40, 41, 42, 43):
