@@ -6,7 +6,9 @@ a fixed random order (optimal densification). Bands of the signature name the
 buckets a document falls into. Within a bucket only stars are compared: every
 member with the bucket's most typical member and with one at random, so the
 pairs grow with the bucket, not with its square. Pairs are confirmed on the
-full shingle sets, and links are joined into groups.
+full shingle sets, and links are joined into groups. Texts that buckets bring
+together but no link has joined are then compared with each other through an
+index of the shingles they share, so no link between them is missed.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from aerostar.llm.words import mix, shingle_hashes, text_slices, utf8_column, wo
 from aerostar.session import materialize
 
 BINS, ROWS_PER_BAND = 128, 4
+_SHINGLES_PER_PART = 1_000_000
 _SHIFT = np.uint64(64 - BINS.bit_length() + 1)
 _BORROW = np.stack([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
 
@@ -101,12 +104,15 @@ def _candidate_pairs(sketches: DataFrame) -> DataFrame:
     return pairs.filter("set <> hub").select(F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets have ``100 * intersection >= percent * union``."""
-    needed = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+def _texts(needed: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """(set, text): one text for each of the needed shingle sets."""
     chosen = sketches.filter("n_shingles > 0").groupBy("set").agg(F.min("key").alias("key")).join(needed, "set")
     texts = docs.select(_row_key().alias("key"), "text").join(chosen, "key").select("set", "text")
-    texts = materialize(texts.dropDuplicates(["set"]), "texts")
+    return materialize(texts.dropDuplicates(["set"]), "texts")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets have ``100 * intersection >= percent * union``."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, hub_set = None, None
@@ -127,6 +133,70 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, width: in
     return both.mapInArrow(confirm, "a long, b long")
 
 
+def links_between(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join all groups with a pair of sets at least ``percent`` hundredths alike.
+
+    Every pair from different groups is settled. The members of the largest
+    group are not looked up themselves, as all others are compared with them.
+    A set is ruled out at once if too few of its shingles occur in any other.
+    """
+    sizes = np.array([len(s) for s in sets])
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(values, kind="stable")
+    new = np.concatenate([[True], np.diff(values[order]) != 0])
+    edges = np.append(np.flatnonzero(new), len(values))
+    code = np.empty(len(values), np.int64)
+    code[order] = np.cumsum(new) - 1
+    holders, ends = owner[order], np.cumsum(sizes)
+    names, group, members = np.unique(groups, return_inverse=True, return_counts=True)
+    links = []
+    for i in np.flatnonzero(group != members.argmax()):
+        own = code[ends[i] - sizes[i] : ends[i]]
+        own = own[edges[own + 1] - edges[own] > 1]
+        if 100 * len(own) < percent * sizes[i]:
+            continue
+        common = np.bincount(np.concatenate([holders[a:b] for a, b in zip(edges[own], edges[own + 1], strict=True)]), minlength=len(sets))
+        alike = 100 * common >= percent * (sizes[i] + sizes - common)
+        links += [(int(groups[i]), int(names[g])) for g in np.unique(group[alike]) if g != group[i]]
+    return links
+
+
+def _join_open_groups(groups: DataFrame, pairs: DataFrame, texts: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
+    """``groups`` (node, component) with those joined that have alike members which no star compared.
+
+    Texts that share buckets, directly or by way of others, form a
+    neighbourhood. One with several groups and pairs not compared yet is dealt
+    into parts, and every two parts meet in one task.
+    """
+    areas = connected_components(pairs).select("node", F.col("component").alias("area"))
+    sizes = sketches.filter("n_shingles > 0").groupBy(F.col("set").alias("node")).agg(F.first("n_shingles").alias("n"))
+    members = areas.join(groups, "node", "left").select("node", "area", F.coalesce("component", "node").alias("group")).join(sizes, "node")
+    members = materialize(members, "neighbourhoods")
+    compared = pairs.join(members.select(F.col("node").alias("a"), "area"), "a").groupBy("area").agg(F.count("*").alias("compared"))
+    totals = members.groupBy("area").agg(F.count("*").alias("m"), F.min("group").alias("low"), F.max("group").alias("high"), F.sum("n").alias("shingles"))
+    unsettled = totals.filter("low <> high").join(compared, "area").filter("compared < m * (m - 1) / 2")
+    parts = (F.lit(2) + F.floor(F.col("shingles") / _SHINGLES_PER_PART)).cast("int")
+    left = materialize(members.join(unsettled.select("area", parts.alias("parts")), "area"), "unsettled")
+    if left.isEmpty():
+        return groups
+    part = F.pmod(F.xxhash64("node"), "parts").cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: i != F.col("part"))
+    dealt = left.withColumn("part", part).select("node", "area", "group", "part", F.explode(others).alias("other"))
+    dealt = dealt.select("area", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "group", F.col("node").alias("set")).join(texts, "set")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        sets = []
+        for batch in text_slices(rows.select(["text"]).to_batches(), 0):
+            words, first = word_hashes(*utf8_column(batch.column(0)))
+            sets += [shingle_set(words[a:b], width) for a, b in zip(first[:-1], first[1:], strict=True)]
+        links = links_between(sets, rows.column("group").to_numpy(), percent)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    joined = connected_components(dealt.groupBy("area", "one", "two").applyInArrow(compare, "a long, b long")).toDF("group", "whole")
+    every = members.select("node", "group").join(joined, "group", "left")
+    return every.select("node", F.coalesce("whole", "group").alias("component"))
+
+
 def find_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Every row's id and key, the size of its shingle set and its group.
 
@@ -139,7 +209,9 @@ def find_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     """
     sketches = materialize(_sketches(docs, width), "sketches")
     pairs = materialize(_candidate_pairs(sketches), "pairs")
-    groups = connected_components(_confirmed(pairs, docs, sketches, width, percent))
+    texts = _texts(pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct(), docs, sketches)
+    groups = connected_components(_confirmed(pairs, texts, width, percent))
+    groups = _join_open_groups(groups, pairs, texts, sketches, width, percent)
     rows = sketches.select("doc_id", "key", "n_shingles", F.col("set").alias("node")).join(groups, "node", "left")
     rows = rows.select("doc_id", "key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("group"))
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key")

@@ -89,6 +89,19 @@ def test_edited_copies_join_one_group(spark):
     assert by_id(near_duplicates.find_groups(df, 3, 85), "n_shingles", "component_id") == plain.linked(texts, 3, 85)
 
 
+def test_edited_copies_without_their_original_join_one_group(spark):
+    rng = random.Random(3)
+    words = sentence(rng, 200).split()
+    texts = []
+    for _ in range(400):
+        changed = list(words)
+        for i in rng.sample(range(200), rng.randrange(2, 7)):
+            changed[i] = "new" + str(rng.randrange(10**6))
+        texts.append(" ".join(changed))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert by_id(near_duplicates.find_groups(df, 3, 85), "n_shingles", "component_id") == plain.linked(texts, 3, 85)
+
+
 def test_repeated_passages_match_the_plain_version(docs, texts, monkeypatch):
     columns = ("n_bytes", "n_removed", "n_spans", "kept_sha256")
     expected = plain.repeated_bytes(texts, 400)
