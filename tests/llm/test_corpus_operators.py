@@ -145,6 +145,21 @@ def test_language_model_counts_and_scores(docs, texts):
     assert np.allclose([g[3] for g in got], base) and all(g[4] < 0 for g in got)
 
 
+def test_model_scores_are_whole_when_the_filter_is_full(docs, texts):
+    learns = {r.doc_id for r in docs.filter(learnable()).collect()}
+    tokens = [["\n", *plain.WORD.findall(plain.lower(t)), "\n"] for t in texts]
+    words = plain.Counter(w for i, t in enumerate(tokens) if i in learns for w in t[1:])
+    pairs = plain.Counter(p for i, t in enumerate(tokens) if i in learns for p in zip(t, t[1:]))
+    rounded = lambda n: 2.0 ** (n.bit_length() - 1) if n else 0.0
+    whole = sum(words.values()) + 0.5 * (len(words) + 1)
+    p = lambda a, b: 0.6 * (rounded(words[b]) + 0.5) / whole + 0.4 * min(1, rounded(pairs[a, b]) / max(rounded(words[a]), 1))
+    # The token before a text's first word is its own end token, whose count is the same.
+    expected = [sum(np.log10(p(a, b)) for a, b in zip(t, t[1:])) for t in tokens]
+    for most_bytes, off in ((0, 1e-9), (1000, 0.01)):
+        got = by_id(ngram_model.score_texts(docs, learnable(), frequent=0, most_bytes=most_bytes), "score")
+        assert np.allclose([g[0] for g in got], expected, rtol=off)
+
+
 def test_filter_reads_back_rounded_counts():
     marks, n = np.arange(1, 2001, dtype=np.uint64), np.arange(1, 2001)
     bits, size, floor = ngram_model._segment_bits(marks, n, 10**9)
