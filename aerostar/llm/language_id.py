@@ -94,7 +94,7 @@ class ByteLanguageModel:
     def document_probabilities(self, texts: pa.Array) -> np.ndarray:
         """The mean of the byte probabilities of each text; zeros without words."""
         data, offsets = utf8_column(texts)
-        starts, ends, hashes = word_spans(data, offsets, MAX_WORD)
+        starts, ends, hashes = word_spans(data, offsets, MAX_WORD, fold_case=False)
         _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         sums = np.zeros((len(first), len(self.languages)), np.float32)
         lengths = (ends - starts)[first]

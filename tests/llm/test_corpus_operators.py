@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,6 +199,12 @@ def test_languages_of_unseen_documents(spark, data_root):
     assert held.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.95
 
 
+def test_other_documents_do_not_change_the_language():
+    model = language_id.train(pd.DataFrame({"text": ["Haus und Hof", "house and yard"], "lang": ["de", "en"]}), steps=5)
+    together = model.document_probabilities(pa.array(["HOUSE", "house"]))
+    assert np.allclose(together[1], model.document_probabilities(pa.array(["house"]))[0], atol=1e-7)
+
+
 def test_blocks_do_not_change_the_nearest_examples():
     rng = random.Random(2)
     insults, fine = ["grumble", "snarlish", "bogfoot"], ["meadow", "harbour", "lantern"]  # invented words
