@@ -15,7 +15,7 @@ from aerostar.llm.queries import MIX_POWERS
 from aerostar.session import materialize
 from aerostar.sources.lake import read_table
 
-#: Bytes from which a repeated passage is cut: what just over 50 words take even when they are short.
+#: Bytes from which a repeated passage is cut: nearly all passages of over 50 words are longer.
 PASSAGE_BYTES = 250
 
 
@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without passages of over 50 words (``PASSAGE_BYTES``) that occur again."""
+    """Documents without passages of ``PASSAGE_BYTES`` or more bytes that occur again."""
     kept = repeated_passages.remove_repeats(docs, PASSAGE_BYTES)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
