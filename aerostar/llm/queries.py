@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostar.llm import decontamination, language_id, mixing, near_duplicates, ngram_model, quality_classifier, quality_rules, repeated_passages, toxicity, url_filter
+from aerostar.llm import collocations, decontamination, language_id, mixing, near_duplicates, ngram_model, quality_classifier, quality_rules, repeated_passages, sharding, toxicity, url_filter
 from aerostar.llm.samples import learnable
+from aerostar.session import new_run_folder
 from aerostar.sources.lake import read_table
 
 #: Which hosts and paths are allowed or blocked whatever the trees say; the longest fitting rule wins.
@@ -79,3 +80,17 @@ def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """What every document keeps once passages of 400 or more bytes that occur again are removed."""
     return repeated_passages.measure_repeats(read_table(spark, base_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents written to eight shards of nearly equal bytes: where each is, with the size and checksum of its text as stored."""
+    stored = sharding.write_shards(read_table(spark, base_dir, "documents"), new_run_folder(spark, "shards"), 8)
+    return stored.select(
+        "doc_id", sharding.text_size().alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two and three words in each language."""
+    return collocations.find_collocations(read_table(spark, base_dir, "documents"))

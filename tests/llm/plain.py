@@ -81,6 +81,50 @@ def repeated_bytes(texts, width):
     return out
 
 
+def near(a, b):
+    """Whether one inserted, deleted or replaced character turns ``a`` into ``b``."""
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b, strict=True)) == 1
+    a, b = sorted((a, b), key=len)
+    return len(a) + 1 == len(b) and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+
+def spelling_variants(words, shortest=6, fewest=5, times=5):
+    """Per counted word: form, root, n, n_near and form_n."""
+    counts = {w: n for w, n in Counter(words).items() if w and len(w) >= shortest and n >= fewest}
+    around = {w: [v for v in counts if near(w, v)] for w in counts}
+    best = {w: min(vs, key=lambda v: (-counts[v], v)) for w, vs in around.items() if vs}
+    form = {w: v for w, v in best.items() if counts[v] >= times * counts[w]}
+    out = {}
+    for w, n in counts.items():
+        root = w
+        while root in form:
+            root = form[root]
+        out[w] = (form.get(w), root, n, len(around[w]), counts.get(form.get(w)))
+    return out
+
+
+def collocations(texts, support, most, longest=3):
+    """lang, rank, phrase, a, l, r, n and score of the strongest phrases; ``texts`` are (lang, text)."""
+    counts, totals, out = {}, Counter(), []
+    for lang, text in texts:
+        own = counts.setdefault(lang or "und", Counter())
+        for piece in re.split("[.,;:!?\n-\r]", lower(text)):
+            words = re.findall("[^ \t]+", piece)
+            totals[lang or "und"] += len(words)
+            own.update(tuple(words[i : i + n]) for n in range(1, longest + 1) for i in range(len(words) - n + 1))
+    for lang, f in counts.items():
+        found = {p: a for p, a in f.items() if a >= support and len(p) > 1}
+        inside = {p[i : i + n] for p, a in found.items() for n in range(2, len(p)) for i in range(len(p) - n + 1) if 2 * a >= f[p[i : i + n]]}
+        rows = []
+        for p, a in found.items():
+            score, k = min((10**6 * a * a // (f[p[:k]] * f[p[k:]]), k) for k in range(1, len(p)))
+            if p not in inside:
+                rows.append((-score, -a, " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        out += [(lang, i, p.decode(), -a, x, y, totals[lang], -s) for i, (s, a, p, x, y) in enumerate(sorted(rows)[:most], 1)]
+    return sorted(out)
+
+
 def url_parts(url):
     """Host and path."""
     m = re.search(r"://([^/?#]*)([^?#]*)", url or "", re.DOTALL)
