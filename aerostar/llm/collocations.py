@@ -29,8 +29,9 @@ SHARDS = 4
 #: Bits of the filter, whatever the corpus: 32 MB. A corpus with very many frequent phrases fills it, and more phrases are counted than need be.
 FILTER_BITS = 1 << 28
 #: Bytes of text whose phrases one mining task compares, and phrases held before they are passed on.
-_BYTES_PER_PART, _PHRASES_HELD = 16 << 20, 4_000_000
-_SLICE = 8 << 20
+_BYTES_PER_PART, _PHRASES_HELD = 16 << 20, 2_000_000
+#: Bytes of text whose phrases are compared at once, and phrases spelt out at once.
+_SLICE, _SPELT = 4 << 20, 50_000
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
@@ -148,6 +149,10 @@ def count_phrases(docs: DataFrame, longest: int, support: int) -> DataFrame:
     packed, part_bits = frequent_phrase_filter(docs, longest, support)
     shared = docs.sparkSession.sparkContext.broadcast(packed)
 
+    def rows_of(langs: pa.Array, lang: np.ndarray, n: int, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+        columns = [langs.take(pa.array(lang)), pa.array(np.full(len(lang), n, np.int32)), phrases, pa.array(times.astype(np.int64))]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "f"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1, _SLICE):
             found = Phrases(batch.column(1), longest)
@@ -155,15 +160,14 @@ def count_phrases(docs: DataFrame, longest: int, support: int) -> DataFrame:
             lang = langs.indices.to_numpy()[found.rows()]
             salt = mix(np.arange(1, len(langs.dictionary) + 1, dtype=np.uint64))
             totals = np.bincount(lang, minlength=len(langs.dictionary))
-            parts = [(0, np.arange(len(totals)), pa.array([""] * len(totals)), totals)]
+            yield rows_of(langs.dictionary, np.arange(len(totals)), 0, pa.array([""] * len(totals)), totals)
             for n, hashes in found.hashes.items():
                 likely = np.flatnonzero(_passes(shared.value, part_bits, hashes))
                 at = found.at[n][likely]
                 _, first, times = np.unique(hashes[likely] ^ salt[lang[at]], return_index=True, return_counts=True)
-                parts.append((n, lang[at[first]], found.texts(at[first], n), times))
-            for n, own, phrases, times in parts:
-                columns = [langs.dictionary.take(pa.array(own)), pa.array(np.full(len(own), n, np.int32)), phrases, pa.array(times.astype(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "f"])
+                for i in range(0, len(first), _SPELT):
+                    own = at[first[i : i + _SPELT]]
+                    yield rows_of(langs.dictionary, lang[own], n, found.texts(own, n), times[i : i + _SPELT])
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     counts = texts.mapInArrow(count, "lang string, words int, phrase string, f long")
