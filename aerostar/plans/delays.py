@@ -71,10 +71,11 @@ def delays_to_warehouse(warehouse: Warehouse, delays: DataFrame, latest_names: b
     )
     if not violations.isEmpty():
         return violations
-    warehouse.replace("carrier_dim", loading.replace_codes(warehouse.read("carrier_dim"), carriers, "carrier_code"))
-    warehouse.replace("airport_dim", loading.replace_codes(warehouse.read("airport_dim"), airports, "airport_code"))
-    warehouse.upsert("time_dim", months)
-    warehouse.append_facts(star.fact_batch(clean))
+    with warehouse.all_or_nothing():
+        warehouse.replace("carrier_dim", loading.replace_codes(warehouse.read("carrier_dim"), carriers, "carrier_code"))
+        warehouse.replace("airport_dim", loading.replace_codes(warehouse.read("airport_dim"), airports, "airport_code"))
+        warehouse.upsert("time_dim", months)
+        warehouse.append_facts(star.fact_batch(clean))
     return violations
 
 
@@ -128,22 +129,18 @@ def latest_per_grain(clean: DataFrame) -> DataFrame:
 GRAIN = ["time_id", "carrier_code", "airport_code"]
 
 
-def merge_facts(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of facts (one row per grain, no ids) into ``target``.
+def merge_facts(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """``target`` merged with a batch of facts (one row per grain, no ids), in one full outer join.
 
-    Returns (merged target rows, new rows without ids). Target facts whose
-    grain is in the batch take the batch measures and keep their ids (every
-    repeat of a target grain is updated); other target facts are unchanged;
-    batch grains absent from the target are new. NULL grain parts never
-    match.
+    Facts whose grain is in the batch take the batch's measures and keep their
+    ids (every repeat of a grain is updated); other facts are unchanged. Batch
+    grains that the target lacks are new rows with a NULL id. NULL grain parts
+    never match.
     """
-    hits = batch.select(*GRAIN, *[F.col(m).alias(f"_b_{m}") for m in MEASURES], F.lit(True).alias("_hit"))
-    joined = target.join(hits, GRAIN, "left_outer")
-    merged = joined.select(
-        "id", *GRAIN, *[F.when(F.col("_hit"), F.col(f"_b_{m}")).otherwise(F.col(m)).alias(m) for m in MEASURES]
-    )
-    new = batch.join(target.select(*GRAIN).distinct(), GRAIN, "left_anti")
-    return merged, new
+    hits = batch.select(*GRAIN, F.struct(*MEASURES).alias("_batch"))
+    joined = target.join(hits, GRAIN, "full_outer")
+    hit = F.col("_batch").isNotNull()
+    return joined.select("id", *GRAIN, *[F.when(hit, F.col(f"_batch.{m}")).otherwise(F.col(m)).alias(m) for m in MEASURES])
 
 
 def delays_merge_load(warehouse: Warehouse, delays: DataFrame) -> DataFrame:
@@ -154,9 +151,9 @@ def delays_merge_load(warehouse: Warehouse, delays: DataFrame) -> DataFrame:
     take the latest-loaded name of each code; facts of a known grain take the
     batch's latest measures; new grains get fresh ids after the largest id.
     The fact table is partitioned by month: only the months the batch holds
-    are read, merged and rewritten (dynamic partition overwrite), so the cost
-    follows the batch, not the table. Dimensions are written before facts. A
-    second run changes nothing. Returns the fact table after the merge.
+    are read, merged and written anew, so the cost follows the batch, not the
+    table. Dimensions and facts change together or, if the load fails, not at
+    all. A second run changes nothing. Returns the fact table after the merge.
     """
     for t in ("carrier_dim", "airport_dim", "time_dim", "ot_delay_fact"):
         warehouse.ensure(t)
@@ -165,21 +162,18 @@ def delays_merge_load(warehouse: Warehouse, delays: DataFrame) -> DataFrame:
     clean = in_range_months(complete)
     carriers = loading.latest_name_per_code(clean, "carrier", "carrier_name").select(F.col("carrier").alias("carrier_code"), "carrier_name")
     airports = loading.latest_name_per_code(clean, "airport", "airport_name").select(F.col("airport").alias("airport_code"), "airport_name")
-    warehouse.upsert("carrier_dim", carriers)
-    warehouse.upsert("airport_dim", airports)
-    warehouse.upsert("time_dim", star.months_by_id(clean))
     batch = materialize(latest_per_grain(clean))
     # One value per reporting month in the batch: a short list that prunes the fact partitions read.
     months = [r["time_id"] for r in batch.select("time_id").distinct().collect()]
-    if months:
-        facts = warehouse.read("ot_delay_fact")
-        start = loading.max_id(facts)
-        touched = facts.filter(F.col("time_id").isin(months))
-        merged, new = merge_facts(touched, batch)
-        numbered = loading.assign_ids(new, start)
-        cols = [f.name for f in facts.schema.fields]
-        rewritten = materialize(merged.select(*cols).unionByName(numbered.select(*cols)))
-        warehouse.overwrite_partitions("ot_delay_fact", rewritten)
+    with warehouse.all_or_nothing():
+        warehouse.upsert("carrier_dim", carriers)
+        warehouse.upsert("airport_dim", airports)
+        warehouse.upsert("time_dim", star.months_by_id(clean))
+        if months:
+            facts = warehouse.read("ot_delay_fact")
+            merged = materialize(merge_facts(facts.filter(F.col("time_id").isin(months)), batch))
+            new = loading.assign_ids(merged.filter("id IS NULL"), loading.max_id(facts), materialize=False)
+            warehouse.overwrite_partitions("ot_delay_fact", merged.filter("id IS NOT NULL").unionByName(new), months)
     return warehouse.read("ot_delay_fact")
 
 

@@ -74,9 +74,9 @@ def lake_to_dimensions(warehouse: Warehouse, airports: DataFrame | None, airline
         violations = violations.unionByName(p)
     violations = materialize(violations)
     if violations.isEmpty():
-        for table, (batch, key) in batches.items():
-            merged = loading.replace_codes(warehouse.read(table), batch, key)
-            warehouse.replace(table, merged)
+        with warehouse.all_or_nothing():
+            for table, (batch, key) in batches.items():
+                warehouse.replace(table, loading.replace_codes(warehouse.read(table), batch, key))
     return violations
 
 

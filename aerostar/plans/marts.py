@@ -24,8 +24,8 @@ def _declared(df: DataFrame, name: str) -> DataFrame:
 def publish_marts(warehouse: Warehouse, airports: DataFrame, airlines: DataFrame, show: bool = False) -> DataFrame:
     """Compute and replace the three country marts; return them read back as one labelled frame.
 
-    Counts are narrowed to INT (an overflow raises before that mart is
-    replaced) and each mart keeps its declared columns. With ``show`` the ten
+    Counts are narrowed to INT (an overflow raises, and all three marts stay
+    as they were) and each mart keeps its declared columns. With ``show`` the ten
     largest rows of each published mart are printed.
     """
     computed = {
@@ -33,8 +33,9 @@ def publish_marts(warehouse: Warehouse, airports: DataFrame, airlines: DataFrame
         "airlines_per_country": marts.mart_casts(marts.airlines_per_country(airlines)),
         "avg_airlines_per_airport": marts.avg_airlines_per_airport(airlines, airports),
     }
-    for name, df in computed.items():
-        warehouse.replace(name, _declared(df, name))
+    with warehouse.all_or_nothing():
+        for name, df in computed.items():
+            warehouse.replace(name, _declared(df, name))
     if show:
         for name, metric in (("airports_per_country", "count"), ("airlines_per_country", "count"), ("avg_airlines_per_airport", "avg_airlines_per_airport")):
             marts.top_rows(warehouse.read(name), metric).show(truncate=False)
@@ -45,9 +46,9 @@ def read_marts(warehouse: Warehouse) -> DataFrame:
     """The three published marts as ``mart, country, count, airlines_count, airports_count, avg_airlines_per_airport``."""
     null_int = F.lit(None).cast("int")
     null_double = F.lit(None).cast("double")
-    ap = warehouse.spark.read.schema(MART_COUNT_SCHEMA).parquet(warehouse.path("airports_per_country"))
-    al = warehouse.spark.read.schema(MART_COUNT_SCHEMA).parquet(warehouse.path("airlines_per_country"))
-    ratio = warehouse.spark.read.schema(MART_RATIO_SCHEMA).parquet(warehouse.path("avg_airlines_per_airport"))
+    ap = warehouse.read("airports_per_country")
+    al = warehouse.read("airlines_per_country")
+    ratio = warehouse.read("avg_airlines_per_airport")
     return (
         ap.select(F.lit("airports_per_country").alias("mart"), "country", "count",
                   null_int.alias("airlines_count"), null_int.alias("airports_count"), null_double.alias("avg_airlines_per_airport"))

@@ -1,24 +1,27 @@
 """The warehouse: a folder of Parquet tables forming the star schema.
 
-Tables are replaced by writing a new version and swapping it in (see
-:mod:`aerostar.sinks.lake`), appended to with Spark's append mode, and checked
-with the queries in :mod:`aerostar.operators.quality` before anything is
-written. Plain Parquet offers no transaction across tables, so loads write
-dimensions before facts and assume one writer at a time.
+Every write goes to a new folder and takes effect when the warehouse's list of
+current folders changes (see :mod:`aerostar.sinks.published`). An append or a
+merge therefore writes only its own rows, and a load that changes several
+tables changes them all at once. One writer at a time can publish.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerostar.operators import loading
 from aerostar.schemas import STAR_TABLES
 from aerostar.session import new_run_folder
 from aerostar.sinks import lake
+from aerostar.sinks.published import publish, read_published
 from aerostar.sources.lake import table_path
 
 # Physical layout: the fact table is partitioned by month, so a load appends
@@ -26,21 +29,28 @@ from aerostar.sources.lake import table_path
 PARTITIONING = {"ot_delay_fact": ["time_id"]}
 
 
+_PART = "_part"
+_UPSTREAM = "upstream"
+
+
 class Warehouse:
     """Star-schema tables stored as Parquet folders under ``root``.
 
     A warehouse may sit over an ``upstream`` folder of read-only tables (one
-    ``<name>.parquet`` each), such as a published snapshot. Tables are read
-    from ``root`` once written there and from upstream before. The first
-    write to a table publishes a whole new version under ``root`` (for an
-    append or a partition overwrite: the upstream rows it keeps plus the new
-    ones); the upstream folder is never written.
+    ``<name>.parquet`` each), such as a published snapshot, which is never
+    written. Until a table is replaced, its rows are those of upstream and
+    those written here.
+
+    A table consists of parts, one per write. Each part has a list of
+    partition values that later writes have replaced, whose rows no longer
+    count. :meth:`compact` turns many parts into one.
     """
 
     def __init__(self, spark: SparkSession, root: str, upstream: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.upstream = upstream.rstrip("/") if upstream else None
+        self._open: dict | None = None
 
     @classmethod
     def over(cls, spark: SparkSession, upstream: str, root: str | None = None) -> Warehouse:
@@ -50,29 +60,58 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _upstream_path(self, name: str) -> str | None:
-        return table_path(self.upstream, name) if self.upstream else None
-
-    def _has_own(self, name: str) -> bool:
-        return lake.path_exists(self.spark, self.path(name))
+    @contextmanager
+    def all_or_nothing(self) -> Iterator[None]:
+        """Publish all writes made inside the block together at its end; if it fails, none takes effect."""
+        if self._open is not None:
+            yield
+            return
+        number, self._open = read_published(self.spark, self.root)
+        before = dict(self._open)
+        try:
+            yield
+            if self._open != before:
+                publish(self.spark, self.root, number, self._open)
+        finally:
+            self._open = None
 
-    def _has_upstream(self, name: str) -> bool:
-        up = self._upstream_path(name)
-        return bool(up) and lake.path_exists(self.spark, up)
+    def _parts(self, name: str) -> dict[str, list]:
+        """The parts of a table, each with its replaced partition values."""
+        tables = read_published(self.spark, self.root)[1] if self._open is None else self._open
+        up = self.upstream and lake.path_exists(self.spark, table_path(self.upstream, name))
+        return tables.get(name, {_UPSTREAM: []} if up else {})
 
     def exists(self, name: str) -> bool:
-        return self._has_own(name) or self._has_upstream(name)
+        return bool(self._parts(name)) or lake.path_exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         """Read a table; star tables are read with their declared schema and column order."""
-        path = self.path(name) if self._has_own(name) or not self._has_upstream(name) else self._upstream_path(name)
-        if name in STAR_TABLES:
-            schema = STAR_TABLES[name][0]
-            return self.spark.read.schema(schema).parquet(path).select(*schema.names)
-        return self.spark.read.parquet(path)
-
-    def _upstream_only(self, name: str) -> bool:
-        return not self._has_own(name) and self._has_upstream(name)
+        parts = self._parts(name)
+        schema = STAR_TABLES[name][0] if name in STAR_TABLES else None
+        frames = []
+        if _UPSTREAM in parts:
+            up = self.spark.read.schema(schema) if schema else self.spark.read
+            frames.append(self._still_valid(name, up.parquet(table_path(self.upstream, name)), parts[_UPSTREAM]))
+        own = {part: gone for part, gone in parts.items() if part != _UPSTREAM}
+        if own or not parts:
+            reader = self.spark.read.option("basePath", self.path(name))
+            if schema:
+                reader = reader.schema(T.StructType([*schema.fields, T.StructField(_PART, T.StringType())]))
+            rows = reader.parquet(*[f"{self.path(name)}/{_PART}={part}" for part in own] or [self.path(name)])
+            for part, gone in own.items():
+                if gone:
+                    rows = self._still_valid(name, rows, gone, F.col(_PART) == part)
+            frames.append(rows.drop(_PART))
+        frames = [f.select(*schema.names) for f in frames] if schema else frames
+        return reduce(DataFrame.unionByName, frames)
+
+    def _still_valid(self, name: str, rows: DataFrame, gone: list, where: F.Column | None = None) -> DataFrame:
+        """``rows`` without those whose partition value is in ``gone`` (of the part that ``where`` names)."""
+        if not gone:
+            return rows
+        column = F.col(self.partitioning(name)[0])
+        replaced = F.coalesce(column.isin([g for g in gone if g is not None]), F.lit(None in gone))
+        return rows.filter(~(replaced if where is None else where & replaced))
 
     def partitioning(self, name: str) -> list[str] | None:
         return PARTITIONING.get(name)
@@ -87,12 +126,20 @@ class Warehouse:
         cols = self.partitioning(name)
         return df.hint("rebalance", *cols) if cols else df
 
+    def _write_part(self, name: str, df: DataFrame, kept: dict[str, list]) -> None:
+        """Write ``df`` as a new part of table ``name``, which then consists of it and the ``kept`` parts."""
+        part = f"p{uuid.uuid4().hex}"
+        writer = self._laid_out(name, df).write
+        if cols := self.partitioning(name):
+            writer = writer.partitionBy(*cols)
+        writer.parquet(f"{self.path(name)}/{_PART}={part}")
+        with self.all_or_nothing():
+            self._open[name] = {**kept, part: []}
+
     def ensure(self, name: str, schema=None) -> None:
         """Create table ``name`` empty if it exists neither in ``root`` nor upstream."""
-        if self._has_upstream(name):
-            return
-        schema = schema or STAR_TABLES[name][0]
-        lake.create_if_absent(self.spark, self.path(name), schema, self.partitioning(name))
+        if not self._parts(name):
+            self._write_part(name, self.spark.createDataFrame([], schema or STAR_TABLES[name][0]), {})
 
     def conform(self, name: str, df: DataFrame) -> DataFrame:
         """``df`` in table ``name``'s column order and types, matched by name; absent columns are typed NULLs."""
@@ -113,35 +160,21 @@ class Warehouse:
         self.replace(name, self.conform(name, df) if name in STAR_TABLES else df)
 
     def replace(self, name: str, df: DataFrame) -> None:
-        lake.replace_path(self.spark, self._laid_out(name, df), self.path(name), "parquet", partition_by=self.partitioning(name))
+        """Make ``df``, which may be computed from the table itself, its whole contents."""
+        self._write_part(name, df, {})
 
     def append(self, name: str, df: DataFrame) -> None:
-        if name in STAR_TABLES:
-            df = self.conform(name, df)
-        if self._upstream_only(name):
-            # First write: publish upstream rows plus the new ones as this warehouse's own version.
-            self.replace(name, self.read(name).unionByName(df))
-            return
-        if name in STAR_TABLES:
-            self.ensure(name)
-        lake.append_path(self._laid_out(name, df), self.path(name), self.partitioning(name))
+        """Add the rows of ``df``; only they are written."""
+        self._write_part(name, self.conform(name, df) if name in STAR_TABLES else df, self._parts(name))
 
-    def overwrite_partitions(self, name: str, df: DataFrame) -> None:
-        """Replace only the partitions of table ``name`` that ``df`` (already materialized) holds rows for."""
-        df = self.conform(name, df)
-        cols = self.partitioning(name)
-        if self._upstream_only(name):
-            # First write: keep the upstream rows of other partitions and publish them with ``df``.
-            current = self.read(name)
-            parts = df.select(*cols).distinct()
-            cond = None
-            for c in cols:
-                term = current[c].eqNullSafe(parts[c])
-                cond = term if cond is None else cond & term
-            kept = current.join(parts, cond, "left_anti")
-            self.replace(name, kept.unionByName(df))
-            return
-        lake.overwrite_partitions(self._laid_out(name, df), self.path(name), cols)
+    def overwrite_partitions(self, name: str, df: DataFrame, values: list) -> None:
+        """Replace the partitions ``values`` of table ``name`` by ``df``; all other partitions stay where they are."""
+        gone = {part: [*old, *[v for v in values if v not in old]] for part, old in self._parts(name).items()}
+        self._write_part(name, self.conform(name, df), gone)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many loads have added to as one part."""
+        self.replace(name, self.read(name))
 
     def upsert(self, name: str, batch: DataFrame) -> DataFrame:
         """Merge ``batch`` into dimension ``name`` on its key, publish it and return it read back."""
@@ -202,7 +235,7 @@ class Warehouse:
         parts = []
         for name, schema in tables.items():
             self.ensure(name, schema)
-            table = self.read(name) if name in STAR_TABLES else self.spark.read.schema(schema).parquet(self.path(name))
+            table = self.read(name).select(*schema.names)
             rows = table.count()
             meta = self.spark.createDataFrame(
                 [(name, f.name, f.dataType.simpleString(), i + 1) for i, f in enumerate(table.schema.fields)],

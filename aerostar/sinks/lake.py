@@ -3,8 +3,10 @@
 Replacing a table is done by writing the new version next to it and then
 swapping folders, so the old contents stay readable until the new ones are
 complete, a table can be rebuilt from its own rows, and a failed write never
-leaves the path empty. The swapped-out version is kept under ``_replaced/``
-beside the table for the operator's retention policy to clear.
+leaves the path empty. Should the job stop between the two renames of the
+swap, :func:`finish_replacement` completes it; the library's readers and
+writers call it where a path is missing. The swapped-out version is kept under
+``_replaced/`` beside the table for the operator's retention policy to clear.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EXPORT_FORMATS = ("parquet", "csv")
+_TOKEN = 12
 
 # CSV options that keep every value intact on a round trip: quotes are
 # doubled, NULL is written as a marker distinct from '', line breaks are
@@ -59,15 +62,33 @@ def restore_null_marker(df: DataFrame) -> DataFrame:
     return df.select(*(mark(f) if isinstance(f.dataType, T.StringType) else c(f) for f in df.schema.fields))
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its object."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
+    fs, hpath = filesystem(spark, path)
+    return bool(fs.exists(hpath)) or finish_replacement(spark, path)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> bool:
+    """Put the new version in place if a stopped job has left ``path`` missing; true if it did.
+
+    An old version is moved aside only once the new one is complete, so where
+    both of one replacement are found, the new one only has to be renamed.
+    """
+    fs, target = filesystem(spark, path)
+    parent, name = _parent_and_name(path)
+    tokens = []
+    for folder in ("_staging", "_replaced"):
+        _, place = filesystem(spark, f"{parent}/{folder}")
+        names = [f.getPath().getName() for f in fs.listStatus(place)] if fs.exists(place) else []
+        tokens.append({n[len(name) + 1 :] for n in names if n.startswith(f"{name}-") and len(n) == len(name) + 1 + _TOKEN})
+    stopped = tokens[0] & tokens[1]
+    return bool(stopped) and bool(fs.rename(filesystem(spark, f"{parent}/_staging/{name}-{stopped.pop()}")[1], target))
 
 
 def _parent_and_name(path: str) -> tuple[str, str]:
@@ -92,17 +113,17 @@ def replace_path(
        version is renamed back.
     """
     parent, name = _parent_and_name(path)
-    token = uuid.uuid4().hex[:12]
+    token = uuid.uuid4().hex[:_TOKEN]
     staging = f"{parent}/_staging/{name}-{token}"
     writer = df.write.format(fmt).options(**(options or {})).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
-    fs, target = _fs(spark, path)
+    fs, target = filesystem(spark, path)
     jvm = spark.sparkContext._jvm
     staged = jvm.org.apache.hadoop.fs.Path(staging)
     backup = None
-    if fs.exists(target):
+    if path_exists(spark, path):
         backup = jvm.org.apache.hadoop.fs.Path(f"{parent}/_replaced/{name}-{token}")
         fs.mkdirs(backup.getParent())
         if not fs.rename(target, backup):
@@ -175,6 +196,6 @@ def create_if_absent(spark: SparkSession, path: str, schema, partition_by: list[
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created earlier in the same run (staging tables only)."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from aerostar.sinks.lake import finish_replacement
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of one Parquet object per table."""
@@ -27,11 +29,15 @@ def parquet_scan(spark: SparkSession, path: str, optional: bool = False) -> Data
 
     A path that does not exist is an error, unless ``optional`` is true, in
     which case ``None`` is returned and the caller skips that input. Every
-    other failure, such as an unreadable file, raises in both cases.
+    other failure, such as an unreadable file, raises in both cases. A path
+    that a stopped job was about to replace gets its new version.
     """
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
-        if optional and _is_missing_path(err):
-            return None
+        if _is_missing_path(err):
+            if finish_replacement(spark, path):
+                return spark.read.parquet(path)
+            if optional:
+                return None
         raise
