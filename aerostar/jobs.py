@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostar.functions.expressions import month_key as month_key_expr
+from aerostar.operators import airport_master as airport_records
 from aerostar.operators import approx, cleaning, flights, history, loading, marts, performance, quality, star
 from aerostar.plans import delays as delay_plans
 from aerostar.plans import feeds as feed_plans
+from aerostar.plans import audit, forecast, repair
 from aerostar.plans import marts as mart_plans
 from aerostar.plans.feeds import feed_airport_pairs, feed_carrier_pairs, materialize
 from aerostar.plans.warehouse import Warehouse
@@ -538,3 +540,45 @@ def airport_month_traffic_check(spark: SparkSession, base_dir: str) -> DataFrame
 def carrier_code_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delay-file carrier codes matched to feed airlines through the feed's two-character code."""
     return quality.carrier_code_crosswalk(_t(spark, base_dir, "delay_causes"), _t(spark, base_dir, "airlines"))
+
+
+# Repairs, audits and forecasts ------------------------------------------------------
+
+
+def late_share_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The late share of each of the last twelve months' facts beside its forecast from the months before."""
+    return forecast.late_share_forecast(spark, _t(spark, base_dir, "ot_delay_fact"), new_run_folder(spark, "forecast"))
+
+
+def warehouse_fact_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact table once only the last loaded fact of each month, carrier and airport is left; the others are archived."""
+    return repair.repair_facts(Warehouse.over(spark, base_dir))
+
+
+def warehouse_lake_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months, carriers and airports whose facts are missing, unsupported, outdated or repeated."""
+    return audit.warehouse_lake_audit(_t(spark, base_dir, "delay_causes"), _t(spark, base_dir, "ot_delay_fact"))
+
+
+def airport_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish one current record per airport from the landed feed and the stored responses, and read it back."""
+    wh = Warehouse.over(spark, base_dir)
+    wh.replace("airport_master", airport_records.airport_master(_t(spark, base_dir, "airports"), _t(spark, base_dir, "api_responses")))
+    return wh.read("airport_master")
+
+
+def country_delay_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the delay figures per country and year, and read them back."""
+    wh = Warehouse.over(spark, base_dir)
+    wh.replace("country_delay_mart", marts.country_delay_mart(_t(spark, base_dir, "ot_delay_fact"), _t(spark, base_dir, "airports")))
+    return wh.read("country_delay_mart")
+
+
+def route_delay_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each carrier's flights on each route arrive late, by its record at the destination."""
+    return flights.route_delay_risk(_t(spark, base_dir, "flights"), _t(spark, base_dir, "ot_delay_fact"))
+
+
+def airline_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ICAO code, the snapshot versions in which each name, code and country first and last appeared."""
+    return history.airline_snapshot_history(snapshot_scan(spark, base_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostar.functions.expressions import calendar_date
+from aerostar.functions.expressions import calendar_date, year_of_key
 
 
 def route_traffic(flights: DataFrame) -> DataFrame:
@@ -86,3 +86,32 @@ def airport_month_traffic_check(flights: DataFrame, facts: DataFrame) -> DataFra
     return flown.join(arrivals, ["airport_code", "time_id"], "full_outer").select(
         "airport_code", "time_id", "flight_arrivals", "reported_arrivals"
     )
+
+
+def carrier_of_flight(flight_number: str) -> F.Column:
+    """The carrier code that a flight number starts with: letter, digit and letter for regional carriers, else two characters."""
+    number = F.col(flight_number)
+    return F.when(number.rlike("^[A-Za-z][0-9][A-Za-z]"), F.substring(number, 1, 3)).otherwise(F.substring(number, 1, 2))
+
+
+def route_delay_risk(flights: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per directed route and carrier: flights, how many could be rated, and the mean chance that they arrive late.
+
+    A flight's chance is the carrier's share of late arrivals at the
+    destination in the year flown. Flights without such a record count as
+    flights but do not change the mean. Cancelled flights, without a departure
+    time, are left out. Both tables are reduced to a row per carrier, airport
+    and year before they meet.
+    """
+    late, arrived = F.col("arr_del15").cast("double"), F.col("arr_flights").cast("double")
+    known = facts.filter("arr_del15 IS NOT NULL AND arr_flights IS NOT NULL")
+    record = known.groupBy("carrier_code", F.col("airport_code").alias("destination"), year_of_key("time_id").alias("year")).agg(
+        F.try_divide(F.sum(late), F.sum(arrived)).alias("chance")
+    )
+    flown = flights.dropna(subset=["flight_number", "year", "origin", "destination", "dep_time"])
+    yearly = flown.groupBy("origin", "destination", carrier_of_flight("flight_number").alias("carrier_code"), "year").agg(F.count("*").alias("n"))
+    rated = yearly.join(record, ["carrier_code", "destination", "year"], "left")
+    n = F.when(F.col("chance").isNotNull(), F.col("n"))
+    return rated.groupBy("origin", "destination", "carrier_code").agg(
+        F.sum("n").alias("flights"), F.coalesce(F.sum(n), F.lit(0)).alias("rated_flights"), F.try_divide(F.sum(n * F.col("chance")), F.sum(n)).alias("late_risk")
+    )

@@ -135,3 +135,16 @@ def dimension_name_history(delays: DataFrame) -> DataFrame:
         "dimension", "code", "name", "valid_from", F.coalesce(_month_before(F.col("_next")), "_last").alias("valid_to"), "months",
         F.col("_next").isNull().alias("is_current"),
     )
+
+
+def airline_snapshot_history(parsed: DataFrame) -> DataFrame:
+    """Per ICAO code, every name, code and country with the first and last snapshot version that held it.
+
+    ``parsed`` is the result of a snapshot scan. Records that could not be
+    parsed or have no ICAO code are left out. A value that vanishes and returns
+    keeps one row; ``''`` is a value, an absent key is not.
+    """
+    records = parsed.filter("corrupt_record IS NULL AND ICAO IS NOT NULL")
+    values = F.array(*[F.struct(F.lit(c.lower()).alias("field"), F.col(c).alias("value")) for c in ("Name", "Code", "Country")])
+    held = records.select("version", F.col("ICAO").alias("icao"), F.inline(values)).filter("value IS NOT NULL")
+    return held.groupBy("icao", "field", "value").agg(F.min("version").alias("first_version"), F.max("version").alias("last_version"))

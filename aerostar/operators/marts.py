@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostar.functions.expressions import count_ratio, to_int_checked
+from aerostar.functions.expressions import count_ratio, to_int_checked, year_of_key
 
 def _require_country(df: DataFrame, what: str) -> None:
     if "country" not in df.columns:
@@ -164,3 +164,23 @@ def airline_airport_pairs(airlines: DataFrame, airports: DataFrame, pairs_per_ta
         "alt",
         "airport_fetched_at",
     )
+
+
+def country_of_airport(airports: DataFrame) -> DataFrame:
+    """(airport_code, country): each airport's latest fetched country that is neither NULL nor empty; ties go to the greatest."""
+    named = airports.filter("iata IS NOT NULL AND country <> ''")
+    return named.groupBy(F.col("iata").alias("airport_code")).agg(F.max(F.struct("fetched_at", "country"))["country"].alias("country"))
+
+
+def country_delay_mart(facts: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per country and year: airports, arrivals, late arrivals, cancellations and delay minutes, with their ratios.
+
+    Every fact counts once, however often the feed lists its airport; facts of
+    airports without a known country count under country NULL. The facts are
+    summed per airport and year before they meet the feed.
+    """
+    measures = ["arr_flights", "arr_del15", "arr_cancelled", "arr_delay"]
+    yearly = facts.groupBy("airport_code", year_of_key("time_id").alias("year")).agg(*[F.sum(F.col(m).cast("double")).alias(m) for m in measures])
+    placed = yearly.join(country_of_airport(airports), "airport_code", "left")
+    total = placed.groupBy("country", "year").agg(F.count("airport_code").alias("airports"), *[F.sum(m).alias(m) for m in measures])
+    return total.select("*", count_ratio("arr_del15", "arr_flights").alias("late_share"), count_ratio("arr_delay", "arr_flights").alias("minutes_per_flight"))

@@ -88,12 +88,17 @@ def _month_in_range() -> F.Column:
     return F.col("year").between(*YEAR_RANGE) & F.col("month").between(*MONTH_RANGE)
 
 
+def _file_key() -> F.Column:
+    """What the rows of a delivered file are stored under; a folder named after the file would lose an empty name."""
+    return F.xxhash64("source_file").alias("file_key")
+
+
 def quarantine(clean: DataFrame, path: str) -> None:
     """Store the complete rows with an out-of-range month, by delivered file.
 
     A file's rows replace those stored for it before, so a rerun changes nothing.
     """
-    lake.overwrite_partitions(clean.filter(~_month_in_range()), path, ["source_file"])
+    lake.overwrite_partitions(clean.filter(~_month_in_range()).select("*", _file_key()), path, ["file_key"])
 
 
 def reconcile_deliveries(spark: SparkSession, delays: DataFrame, root: str) -> DataFrame:
@@ -103,13 +108,12 @@ def reconcile_deliveries(spark: SparkSession, delays: DataFrame, root: str) -> D
     quarantine for their month, and loaded as facts; the last two are counted
     in the written tables. Nothing is merged, so repeats count.
     """
-    clean = cleaning.clean_delays_keep(delays, ["source_file", "loaded_at"])
+    clean = materialize(cleaning.clean_delays_keep(delays, ["source_file", "loaded_at"]))
     quarantine(clean, f"{root}/quarantine")
     star.fact_batch(in_range_months(clean), ["source_file"]).write.parquet(f"{root}/facts")
     rows = lambda df, name: df.groupBy("source_file").agg(F.count(F.lit(1)).alias(name))
     stored = rows(spark.read.schema(clean.schema).parquet(f"{root}/quarantine"), "rows_quarantined")
-    complete = rows(clean, "_complete")
-    joined = rows(delays, "rows_received").join(complete, "source_file", "left").join(stored, "source_file", "left")
+    joined = rows(delays, "rows_received").join(rows(clean, "_complete"), "source_file", "left").join(stored, "source_file", "left")
     joined = joined.join(rows(spark.read.parquet(f"{root}/facts"), "facts_loaded"), "source_file", "left").fillna(0)
     return joined.select("source_file", "rows_received", (F.col("rows_received") - F.col("_complete")).alias("rows_dropped"), "rows_quarantined", "facts_loaded")
 
@@ -229,7 +233,7 @@ def delays_resume_load(
 ) -> DataFrame:
     """Append each delivered file's cleaned fact rows to ``out_path`` exactly once, resuming after a stop.
 
-    The fact folder is partitioned by ``source_file``. Files are taken in
+    The fact folder is partitioned by a hash of ``source_file``. Files are taken in
     order of their earliest ``loaded_at``. All pending files are loaded in one
     pass over the table unless ``max_rows_per_batch`` or ``files_per_batch``
     asks for smaller batches, which lose less work when stopped but read the
@@ -245,13 +249,7 @@ def delays_resume_load(
     clean = cleaning.clean_delays_keep(delays, ["source_file"])
     for chunk in file_batches(todo, max_rows_per_batch, files_per_batch):
         rows = star.fact_batch(clean.filter(F.col("source_file").isin(chunk)), ["source_file"])
-        (
-            rows.hint("rebalance", "source_file")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_file")
-            .parquet(out_path)
-        )
+        lake.overwrite_partitions(rows.select("*", _file_key()).hint("rebalance", "file_key"), out_path, ["file_key"])
         marks = spark.createDataFrame([(f,) for f in chunk], "source_file string").withColumn(
             "finished_at", F.current_timestamp()
         )

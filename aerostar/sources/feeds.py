@@ -23,6 +23,10 @@ from pyspark.sql import types as T
 
 SNAPSHOT_FIELDS = ["Name", "Code", "ICAO", "Country"]
 
+# A record literal whose keys and values are all quoted strings, without \\x escapes.
+_QUOTED = r"""(?:'(?:[^'\\]++|\\[^x])*+'|"(?:[^"\\]++|\\[^x])*+")"""
+_RECORD = rf"(?s)\A\s*\{{\s*(?:{_QUOTED}\s*:\s*{_QUOTED}\s*(?:,\s*(?=['\"])|(?=\}})))*+\}}\s*\z"
+
 # The parsing helpers below run on executors; shipping them by value means
 # executors need only pyspark and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,27 +40,38 @@ def ok_responses(responses: DataFrame, feeds: list[str]) -> DataFrame:
 def _whole_value(column: str, kind: str, options: dict | None = None) -> F.Column:
     """The JSON value that ``column`` holds, NULL unless the whole text is one such value.
 
-    Spark's parser stops at the end of the first value; inside an object,
-    text after it is an error.
+    Spark's parser stops at the end of the first value. Inside an object, text
+    after it is an error unless it reads as further members, and inside a list
+    unless it reads as further elements; only a single value passes both.
     """
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"} | (options or {})
     parsed = F.from_json(F.concat(F.lit('{"r":'), F.col(column), F.lit("}")), f"r {kind}, _corrupt string", opts)
-    return F.when(parsed["_corrupt"].isNull(), parsed["r"])
+    listed = F.from_json(F.concat(F.lit('{"r":['), F.col(column), F.lit("]}")), "r array<string>, _corrupt string", opts)
+    return F.when(parsed["_corrupt"].isNull() & listed["_corrupt"].isNull() & (F.size(listed["r"]) == 1), parsed["r"])
 
 
-def feed_rows(responses: DataFrame, columns: list[str], feed: str = "airlines") -> DataFrame:
-    """One row per element of each envelope's ``rows`` list: ``response_id, pos`` and ``columns`` as strings.
+def listed_records(responses: DataFrame, list_key: str, columns: list[str]) -> DataFrame:
+    """One row per element of each body's list ``list_key``: the response's own columns but ``body``, ``pos`` and ``columns`` as strings.
 
     Keys match case-sensitively; a missing key or JSON null gives NULL; other
-    keys are dropped. An element that is not an object gives a row of NULLs.
-    Bodies that are ``{}``, hold an empty list, are not an object with a
-    ``rows`` list or are not valid JSON from end to end give no rows.
+    keys are dropped; objects and lists are given as JSON text. An element that
+    is not an object gives a row of NULLs. Bodies without such a list, or that
+    are not valid JSON from end to end, give no rows.
     """
     record = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    parsed = ok_responses(responses, [feed]).select("response_id", _whole_value("body", "struct<rows: array<string>>").alias("_env"))
-    exploded = parsed.select("response_id", F.posexplode("_env.rows").alias("pos", "_text"))
+    own = [c for c in responses.columns if c != "body"]
+    parsed = responses.select(*own, _whole_value("body", f"struct<`{list_key}`: array<string>>").alias("_env"))
+    exploded = parsed.select(*own, F.posexplode(f"_env.`{list_key}`").alias("pos", "_text"))
     exploded = exploded.withColumn("_rec", F.from_json("_text", record, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}))
-    return exploded.select("response_id", F.col("pos").cast("int"), *[F.col(f"_rec.`{c}`").alias(c) for c in columns])
+    return exploded.select(*own, "pos", *[F.col(f"_rec.`{c}`").alias(c) for c in columns])
+
+
+def feed_rows(responses: DataFrame, columns: list[str], feed: str = "airlines") -> DataFrame:
+    """One row per element of each envelope's ``rows`` list: ``response_id, pos`` and ``columns`` as strings.
+
+    See :func:`listed_records`. Failed responses, ``{}`` and empty lists give no rows.
+    """
+    return listed_records(ok_responses(responses, [feed]).select("response_id", "body"), "rows", columns)
 
 
 class _Number(str):
@@ -196,8 +211,8 @@ def stringify_feed(responses: DataFrame, feed: str = "airports") -> DataFrame:
 def snapshot_scan(snapshots: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Parse snapshot lines of record literals into ``version``, the fields and ``corrupt_record``.
 
-    Strings may be single- or double-quoted. A line that is not such a
-    literal from end to end, is truncated, or holds a bare ``None``, ``True``/``False`` or a
+    Keys and values are single- or double-quoted strings. A line that is not
+    such a literal from end to end, is truncated, or holds a bare ``None``, ``True``/``False`` or a
     ``\\x`` escape is reported: its fields are NULL and ``corrupt_record``
     holds the whole line. Keys match case-sensitively; absent keys are NULL.
     """
@@ -210,7 +225,7 @@ def snapshot_scan(snapshots: DataFrame, fields: list[str] | None = None) -> Data
         "allowNonNumericNumbers": "false",
     }
     parsed = snapshots.select("version", "rows", _whole_value("rows", record.simpleString(), options).alias("_r"))
-    bad = F.col("_r").isNull()
+    bad = F.col("_r").isNull() | ~F.col("rows").rlike(_RECORD)
     cols = [F.when(~bad, F.col(f"_r.`{c}`")).alias(c) for c in fields]
     return parsed.select("version", *cols, F.when(bad, F.col("rows")).alias("corrupt_record"))
 
