@@ -3,12 +3,11 @@
 One hash function splits a document's word shingles into bins; the smallest
 value of each bin is its signature, and empty bins borrow from filled ones by
 a fixed random order (optimal densification). Bands of the signature name the
-buckets a document falls into. Within a bucket only stars are compared: every
-member with the bucket's most typical member and with one at random, so the
-pairs grow with the bucket, not with its square. Pairs are confirmed on the
-full shingle sets, and links are joined into groups. Texts that buckets bring
-together but no link has joined are then compared with each other through an
-index of the shingles they share, so no link between them is missed.
+buckets a document falls into. Only stars are compared: every member of a
+bucket with its most typical one, so the pairs grow with the bucket, not with
+its square. Pairs are confirmed on the full shingle sets, and links are joined
+into groups. Where buckets bring texts together that no link has joined, all
+that could still be alike are compared too, so no link between them is missed.
 """
 
 from __future__ import annotations
@@ -86,22 +85,23 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs of shingle sets (member, hub) that share a bucket, two hubs per bucket.
+    """Distinct pairs of shingle sets to compare first, about one per set, which connect all sets that share a bucket.
 
-    The first hub is the member whose buckets are fullest over all bands: an
-    original shares more buckets with its edited copies than they do with each
-    other. The second is a different random member in each bucket.
+    The hub of a bucket is the member whose buckets are fullest over all
+    bands: an original shares more buckets with its edited copies than they do
+    with each other. A set is compared with the fullest of its hubs, and that
+    hub with the set's other hubs, which are few, as a large group has the same
+    hubs in most of its buckets.
     """
     sets = sketches.filter("n_shingles > 0").groupBy("set").agg(F.first("buckets").alias("buckets"))
     rows = sets.select("set", F.explode("buckets").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
     rows = materialize(rows.join(shared, "bucket"), "buckets")
-    typical = rows.groupBy("set").agg(F.sum("members").alias("fullness"))
-    hubs = rows.join(typical, "set").groupBy("bucket").agg(
-        F.max(F.struct("fullness", "set")).alias("typical"), F.max(F.struct(F.xxhash64("bucket", "set").alias("u"), "set")).alias("random")
-    )
-    pairs = rows.select("bucket", "set").join(hubs, "bucket").select("set", F.explode(F.array("typical.set", "random.set")).alias("hub"))
-    return pairs.filter("set <> hub").select(F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")).distinct()
+    fullness = rows.groupBy("set").agg(F.sum("members").alias("fullness"))
+    hubs = rows.join(fullness, "set").groupBy("bucket").agg(F.max(F.struct("fullness", "set")).alias("hub"))
+    own = rows.select("bucket", "set").join(hubs, "bucket").groupBy("set").agg(F.max("hub")["set"].alias("first"), F.collect_set("hub.set").alias("hubs"))
+    pairs = own.select("first", F.explode(F.array_append("hubs", F.col("set"))).alias("other")).filter("first <> other")
+    return pairs.select(F.least("first", "other").alias("a"), F.greatest("first", "other").alias("b")).distinct()
 
 
 def _texts(needed: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -134,30 +134,60 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
 
 
 def links_between(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join all groups with a pair of sets at least ``percent`` hundredths alike.
-
-    Every pair from different groups is settled. The members of the largest
-    group are not looked up themselves, as all others are compared with them.
-    A set is ruled out at once if too few of its shingles occur in any other.
+    """Links that join all groups with a pair of sets at least ``percent`` hundredths alike; every pair is settled.
+
+    Each set is reduced to how it differs from the shingles that most sets
+    have. Two sets are alike if their differences are few enough or coincide
+    often enough. Where none coincide, the set that differs least is alike
+    with whatever any other is, so one comparison per set settles all such
+    pairs. For the others, only sets with common differences are looked up, by
+    their rarest ones.
     """
     sizes = np.array([len(s) for s in sets])
     values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(values, kind="stable")
-    new = np.concatenate([[True], np.diff(values[order]) != 0])
-    edges = np.append(np.flatnonzero(new), len(values))
-    code = np.empty(len(values), np.int64)
-    code[order] = np.cumsum(new) - 1
-    holders, ends = owner[order], np.cumsum(sizes)
-    names, group, members = np.unique(groups, return_inverse=True, return_counts=True)
+    shingles, code, times = np.unique(values, return_inverse=True, return_counts=True)
+    usual = np.flatnonzero(2 * times > len(sets))
+    # Differences: unusual shingles a set has, and usual ones it lacks.
+    has = np.zeros((len(sets), len(usual)), bool)
+    place = np.full(len(shingles), -1)
+    place[usual] = np.arange(len(usual))
+    common = place[code] >= 0
+    has[owner[common], place[code[common]]] = True
+    lacks, which = np.nonzero(~has)
+    who, what = np.concatenate([owner[~common], lacks]), np.concatenate([code[~common], usual[which]])
+    need = (100 + percent) * np.bincount(who, minlength=len(sets)) - (100 - percent) * sizes
+    alike = lambda i, shared: need[i] + need <= 2 * (100 + percent) * shared
+    rarity = np.bincount(what, minlength=len(shingles))
+    by_set = np.lexsort((rarity[what], who))
+    own_first = np.searchsorted(who[by_set], np.arange(len(sets) + 1))
+    by_shingle = np.argsort(what, kind="stable")
+    holder_first = np.searchsorted(what[by_shingle], np.arange(len(shingles) + 1))
+
+    def sharing(differences: np.ndarray) -> np.ndarray:
+        found = [who[by_shingle[holder_first[x] : holder_first[x + 1]]] for x in differences]
+        return np.bincount(np.concatenate(found), minlength=len(sets)) if found else np.zeros(len(sets), np.int64)
+
+    _, group = np.unique(groups, return_inverse=True)
+    names = groups[np.unique(group, return_index=True)[1]]
     links = []
-    for i in np.flatnonzero(group != members.argmax()):
-        own = code[ends[i] - sizes[i] : ends[i]]
-        own = own[edges[own + 1] - edges[own] > 1]
-        if 100 * len(own) < percent * sizes[i]:
-            continue
-        common = np.bincount(np.concatenate([holders[a:b] for a, b in zip(edges[own], edges[own + 1], strict=True)]), minlength=len(sets))
-        alike = 100 * common >= percent * (sizes[i] + sizes - common)
-        links += [(int(groups[i]), int(names[g])) for g in np.unique(group[alike]) if g != group[i]]
+
+    def join(i: int, others: np.ndarray) -> None:
+        nonlocal group
+        near = np.unique(group[others])
+        links.extend((int(names[group[i]]), int(names[g])) for g in near if g != group[i])
+        group = np.where(np.isin(group, near), group[i], group)
+
+    central = int(need.argmin())
+    join(central, alike(central, sharing(what[by_set[own_first[central] : own_first[central + 1]]])))
+    least = need.min()
+    for i in np.flatnonzero(group != np.bincount(group).argmax()):
+        own = what[by_set[own_first[i] : own_first[i + 1]]]
+        own = own[rarity[own] > 1]
+        # At least this many differences coincide with those of any set alike.
+        fewest = max(1, -(-(need[i] + least) // (2 * (100 + percent))))
+        if len(own) >= fewest and sharing(own[: len(own) - fewest + 1]).any():
+            shared = sharing(own)
+            join(i, alike(i, shared) & (shared > 0))
     return links
 
 
@@ -215,7 +245,8 @@ def find_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     rows = sketches.select("doc_id", "key", "n_shingles", F.col("set").alias("node")).join(groups, "node", "left")
     rows = rows.select("doc_id", "key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("group"))
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key")
-    firsts = rows.filter("group is not null").groupBy("group").agg(F.min(order).alias("first"))
+    rows = materialize(rows, "grouped")
+    firsts = materialize(rows.filter("group is not null").groupBy("group").agg(F.min(order).alias("first")), "firsts")
     joined = rows.join(firsts, "group", "left")
     own = F.col("group").isNull()
     return joined.select(
@@ -232,7 +263,8 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     """
     firsts = find_groups(docs, width, percent).filter("key = first_key").groupBy("key").agg(F.count("*").alias("rows"))
     firsts = materialize(firsts, "firsts")
-    kept = docs.withColumn("_key", _row_key()).join(firsts.select(F.col("key").alias("_key")), "_key")
+    key = "_key" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    kept = docs.withColumn(key, _row_key()).join(firsts.select(F.col("key").alias(key)), key)
     if not firsts.filter("rows > 1").isEmpty():
-        kept = kept.dropDuplicates(["_key"])
+        kept = kept.dropDuplicates([key])
     return kept.select(*docs.columns)

@@ -22,7 +22,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: in
     The rows with the smallest hash of their id are taken, so the choice is
     the same on every run. Texts longer than ``max_chars`` are not used as
     examples, which bounds the sample to ``2 * per_class * max_chars``
-    characters whatever the corpus. Only the chosen ids are broadcast; the
+    characters whatever the corpus; of rows that repeat an id, one text is
+    taken. Only the chosen ids are broadcast; the
     corpus is not shuffled.
     """
     usable = labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("y")).filter(F.col("_id").isNotNull() & learnable("_id"))
@@ -33,6 +34,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: in
     chosen = [rows.orderBy(u, "_id").limit(per_class) for rows in likely]
     texts = docs.select(F.col("doc_id").alias("_id"), F.coalesce("text", F.lit("")).alias("text"))
     sample = texts.filter(F.length("text") <= max_chars).join(F.broadcast(chosen[0].union(chosen[1])), "_id")
+    sample = sample.groupBy("_id", "y").agg(F.min("text").alias("text"))  # however often an id is repeated
     return sample.toPandas().sort_values(["_id", "text"], ignore_index=True).rename(columns={"_id": "doc_id"})
 
 

@@ -13,7 +13,7 @@ import plain
 from aerostar.llm import (
     boosting, decontamination, language_id, mixing, near_duplicates, ngram_model, quality_classifier, quality_rules, repeated_passages, suffix_array, toxicity, url_filter,
 )
-from aerostar.llm.samples import learnable
+from aerostar.llm.samples import labelled_texts, learnable
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, key string, row int"
 
@@ -170,6 +170,36 @@ def test_filter_reads_back_rounded_counts():
     assert np.mean(stored.counts(np.arange(10_000, 20_000, dtype=np.uint64)) > 0) < 0.05
 
 
+def test_a_repeated_id_does_not_enlarge_the_training_sample(spark):
+    docs = spark.range(5000).select((F.col("id") % 2 + 1).alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    labels = spark.createDataFrame([(1, 1), (2, 0), (2, 0)], "doc_id long, quality int")
+    sample = labelled_texts(docs, labels, "quality", per_class=10, max_chars=100)
+    assert len(sample) == len(set(sample["doc_id"])) <= 2
+
+
+def test_links_between_texts_are_complete():
+    rng = np.random.default_rng(3)
+    base = rng.integers(1, 2**63, 120, dtype=np.uint64)
+    sets = [np.sort(np.where(rng.random(120) < rng.uniform(0, 0.2), rng.integers(1, 2**63, 120, dtype=np.uint64), base)) for _ in range(120)]
+    alike = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+    expected = groups_of(len(sets), [(i, j) for i in range(len(sets)) for j in range(i) if alike(sets[i], sets[j])])
+    assert groups_of(len(sets), near_duplicates.links_between(sets, np.arange(len(sets)), 80)) == expected
+    assert 10 < len(set(expected)) < 110
+
+
+def groups_of(n, links):
+    group = list(range(n))
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    return group
+
+
+def test_columns_of_any_name_come_through_deduplication(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", "own"), (2, "a b c d e f", "other")], "doc_id long, text string, _key string")
+    assert [tuple(r) for r in near_duplicates.keep_one_per_group(docs).collect()] == [(1, "a b c d e f", "own")]
+
+
 def test_trees_keep_their_constraints():
     rng = np.random.default_rng(0)
     x = rng.random((2000, 2))
