@@ -17,15 +17,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     very many links is combined within each task before any exchange.
     """
     links = materialize(links.filter("a <> b").select("a", "b").distinct(), "links")
-    labels = None
+    steps = []
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
         step = materialize(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("from"), F.least("a", "b").alias("to")), "steps")
-        if labels is None:
-            labels = step.select(F.col("from").alias("node"), F.col("to").alias("component"))
-        else:
-            moved = labels.join(step, labels["component"] == step["from"], "left")
-            labels = materialize(moved.select("node", F.coalesce("to", "component").alias("component")), "labels")
+        steps.append(step)
         ends = links.join(step.toDF("a", "x"), "a").join(step.toDF("b", "y"), "b")
         links = materialize(ends.filter("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")) if labels is None else labels
+    if not steps:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    labels = steps[0].toDF("node", "component")
+    for step in steps[1:]:
+        labels = labels.join(step.withColumnRenamed("from", "component"), "component", "left").select("node", F.coalesce("to", "component").alias("component"))
+    return materialize(labels, "components") if len(steps) > 1 else labels

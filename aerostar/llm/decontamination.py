@@ -12,6 +12,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerostar.session import materialize
+
 #: Entries of the table of window openings that spares most positions the full hash.
 OPENINGS = 1 << 18
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -23,16 +25,24 @@ def normalized_words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 
-def _opening(words: Column, start: Column | int, width: int) -> Column:
-    """A small number for the first two words of the run of ``width`` words at ``start``."""
-    return F.xxhash64(*(F.element_at(words, start + i) for i in range(min(2, width)))).bitwiseAND(F.lit(OPENINGS - 1))
+def _opening(words: Column, start: Column | int, n: int) -> Column:
+    """A small number for the ``n`` words at ``start``."""
+    return F.xxhash64(*(F.element_at(words, start + i) for i in range(n))).bitwiseAND(F.lit(OPENINGS - 1))
+
+
+def _likely_starts(words: Column, windows: DataFrame, n: int) -> Column:
+    """Where ``words`` has ``n`` words that may open one of the benchmark ``windows``."""
+    openings = bytearray(OPENINGS)
+    for r in windows.select(_opening(F.col("window"), F.lit(1), n).alias("at")).distinct().collect():
+        openings[r["at"]] = 1
+    starts = F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - (n - 1))).otherwise(F.array().cast("array<int>"))
+    return F.filter(starts, lambda i: F.substr(F.lit(openings), _opening(words, i, n) + 1, F.lit(1)) == F.lit(bytearray(b"\1")))
 
 
-def _windows(words: Column, width: int, openings: bytearray) -> Column:
-    """Start and hash of the runs of ``width`` words that open like a benchmark window."""
-    starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - (width - 1))).otherwise(F.array().cast("array<int>"))
-    likely = F.filter(starts, lambda i: F.substr(F.lit(openings), _opening(words, i, width) + 1, F.lit(1)) == F.lit(bytearray(b"\1")))
-    return F.transform(likely, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i, width)).alias("hash")))
+def _runs(words: Column, starts: Column, length: int) -> Column:
+    """Start, length, hash and words of the runs of ``length`` words at ``starts``, where so many words are left."""
+    run = lambda i: F.slice(words, i, length)
+    return F.transform(F.filter(starts, lambda i: i <= F.size(words) - (length - 1)), lambda i: F.struct(i.alias("at"), F.lit(length).alias("length"), F.xxhash64(run(i)).alias("hash"), run(i).alias("run")))
 
 
 def benchmark_windows(benchmark: DataFrame, width: int = 10) -> DataFrame:
@@ -56,23 +66,25 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, b
     row. Items without an id mark words as hit but are not listed. Only
     ``doc_id`` and ``text`` are read.
     """
-    windows = benchmark_windows(benchmark, width).persist()
+    windows = materialize(benchmark_windows(benchmark, width), "windows")
     lengths = {r["length"]: r["n"] for r in windows.groupBy("length").agg(F.count("*").alias("n")).collect()}
     small = sum(lengths.values()) <= broadcast_windows
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("_row"), normalized_words(F.col("text")).alias("_words"))
-    found = None
-    for length in sorted({width, *lengths}, reverse=True):
-        of_length = windows.filter(F.col("length") == length).drop("length")
-        openings = bytearray(OPENINGS)
-        for r in of_length.select(_opening(F.col("window"), F.lit(1), length).alias("at")).distinct().collect():
-            openings[r["at"]] = 1
-        # The widest scan also carries one empty entry per document, so that clean documents stay in the result.
-        found_at = _windows(F.col("_words"), length, openings)
-        scan = rows.select("*", F.explode(F.array_append(found_at, F.lit(None)) if length == width else found_at).alias("_w")).select("*", "_w.at", "_w.hash")
-        same = (scan["hash"] == of_length["hash"]) & (F.slice("_words", F.col("at"), length) == F.col("window"))
-        hits = scan.join(F.broadcast(of_length) if small else of_length, same, "left").filter(F.col("window").isNotNull() | F.col("at").isNull())
-        hits = hits.select("_row", "doc_id", F.size("_words").alias("_n"), F.when(F.col("window").isNotNull(), F.struct("at", F.lit(length).alias("length"))).alias("_hit"), "items")
-        found = hits if found is None else found.unionByName(hits)
+    found = []
+    # Windows are looked for where their first two words stand; items of a single word are looked for by themselves.
+    for n, own in ((1, [x for x in lengths if x == 1]), (2, sorted(x for x in lengths if x > 1))):
+        if own:
+            starts = f"_starts_{n}"
+            rows = rows.withColumn(starts, _likely_starts(F.col("_words"), windows.filter(F.col("length").isin(own)), n))
+            found += [_runs(F.col("_words"), F.col(starts), length) for length in own]
+    # One empty entry per document keeps clean documents in the result. Entries carry their own words, not the document's.
+    none = F.array(F.lit(None).cast("struct<at:int,length:int,hash:bigint,run:array<string>>"))
+    scan = rows.select("_row", "doc_id", F.size("_words").alias("_n"), F.concat(none, *found).alias("_found"))
+    scan = scan.select("_row", "doc_id", "_n", F.explode("_found").alias("_w"))
+    scan = scan.select("_row", "doc_id", "_n", F.when(F.col("_w.at").isNotNull(), F.struct("_w.at", "_w.length")).alias("_hit"), "_w.hash", "_w.run")
+    known = windows.select("hash", "window", "items")
+    hits = scan.join(F.broadcast(known) if small else known, (scan["hash"] == known["hash"]) & (F.col("run") == F.col("window")), "left")
+    found = hits.filter("window IS NOT NULL OR _hit IS NULL").select("_row", "doc_id", "_n", "_hit", "items")
     per_row = found.groupBy("_row").agg(
         F.first("doc_id", ignorenulls=True).alias("doc_id"), F.max("_n").alias("_n"), F.collect_set("_hit").alias("_hits"), F.flatten(F.collect_set("items")).alias("_items")
     )
