@@ -88,7 +88,7 @@ def _month_in_range() -> F.Column:
     return F.col("year").between(*YEAR_RANGE) & F.col("month").between(*MONTH_RANGE)
 
 
-def _file_key() -> F.Column:
+def file_key() -> F.Column:
     """What the rows of a delivered file are stored under; a folder named after the file would lose an empty name."""
     return F.xxhash64("source_file").alias("file_key")
 
@@ -98,7 +98,7 @@ def quarantine(clean: DataFrame, path: str) -> None:
 
     A file's rows replace those stored for it before, so a rerun changes nothing.
     """
-    lake.overwrite_partitions(clean.filter(~_month_in_range()).select("*", _file_key()), path, ["file_key"])
+    lake.overwrite_partitions(clean.filter(~_month_in_range()).select("*", file_key()), path, ["file_key"])
 
 
 def reconcile_deliveries(spark: SparkSession, delays: DataFrame, root: str) -> DataFrame:
@@ -249,7 +249,7 @@ def delays_resume_load(
     clean = cleaning.clean_delays_keep(delays, ["source_file"])
     for chunk in file_batches(todo, max_rows_per_batch, files_per_batch):
         rows = star.fact_batch(clean.filter(F.col("source_file").isin(chunk)), ["source_file"])
-        lake.overwrite_partitions(rows.select("*", _file_key()).hint("rebalance", "file_key"), out_path, ["file_key"])
+        lake.overwrite_partitions(rows.select("*", file_key()).hint("rebalance", "file_key"), out_path, ["file_key"])
         marks = spark.createDataFrame([(f,) for f in chunk], "source_file string").withColumn(
             "finished_at", F.current_timestamp()
         )

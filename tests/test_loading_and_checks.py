@@ -168,7 +168,7 @@ def test_resume_load_replaces_partly_written_files(spark, scratch):
     # A first run that stopped after f1 was recorded and while f2 was half written.
     delay_plans.delays_resume_load(spark, df.filter("source_file = 'f1.csv'"), out, ledger)
     partial = star.fact_batch(df.filter("source_file = 'f2.csv' AND airport = 'A0'"), ["source_file"])
-    partial.write.mode("append").partitionBy("source_file").parquet(out)
+    partial.select("*", delay_plans.file_key()).write.mode("append").partitionBy("file_key").parquet(out)
     result = delay_plans.delays_resume_load(spark, df, out, ledger, files_per_batch=1)
     assert result.count() == 10
     assert result.filter("source_file = 'f2.csv'").count() == 3
