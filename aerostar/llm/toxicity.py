@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 
 from aerostar.llm.samples import labelled_texts, with_text_columns
 
@@ -76,10 +77,10 @@ class ExampleIndex:
         for b in np.argsort(-bounds, kind="stable"):
             if bounds[b] <= 0 or len(found) == k and bounds[b] < sims[-1] - 1e-9:
                 break
-            scores = np.zeros(self.block)
-            for t, weight in zip(ids, w, strict=True):
-                part = slice(self.starts[t, b], self.starts[t, b + 1])
-                scores[self.examples[part] - b * self.block] += weight * self.weights[part]
+            begin = self.starts[ids, b]
+            sizes = self.starts[ids, b + 1] - begin
+            at = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            scores = np.bincount(self.examples[at] - b * self.block, np.repeat(w, sizes) * self.weights[at], self.block)
             inside = np.flatnonzero(scores > 0)
             inside = inside[inside + b * self.block != but]
             found, sims = np.concatenate([found, inside + b * self.block]), np.concatenate([sims, scores[inside]])
@@ -105,8 +106,12 @@ class ExampleIndex:
         return answer
 
 
-def select_terms(documents: Iterable[set[str]], y: np.ndarray, size: int, least: float = 7.0) -> dict[str, int]:
-    """The at most ``size`` terms whose presence differs most between the two labels, in standard errors."""
+def select_terms(documents: Iterable[set[str]], y: np.ndarray, least: float = 2.5) -> dict[str, int]:
+    """All terms of five or more texts whose presence differs between the two labels by ``least`` standard errors.
+
+    Rare insults pass too; words that say nothing about the label would only
+    blur the cosine.
+    """
     seen, toxic = Counter(), Counter()
     for terms, label in zip(documents, y, strict=True):
         seen.update(terms)
@@ -117,15 +122,15 @@ def select_terms(documents: Iterable[set[str]], y: np.ndarray, size: int, least:
     p = np.array([toxic[t] for t in words], float)
     rate, total = y.mean(), len(y)
     z = np.abs(p - n * rate) / np.sqrt(np.maximum(n * rate * (1 - rate) * (1 - n / (total + 1)), 1e-9))
-    best = sorted((-s, t) for s, t in zip(z, words, strict=True) if s >= least)[:size]
+    best = sorted((-s, t) for s, t in zip(z, words, strict=True) if s >= least)
     return {t: i for i, (_, t) in enumerate(best)}
 
 
-def build_index(sample: pd.DataFrame, size: int = 1000, k: int = 15, block: int = 64) -> ExampleIndex:
+def build_index(sample: pd.DataFrame, k: int = 15, block: int = 64) -> ExampleIndex:
     """Index labelled examples (``doc_id``, ``text``, ``y``) and calibrate the votes on them, each without itself."""
     y = sample["y"].to_numpy(float)
     both = len(np.unique(y)) == 2
-    terms = select_terms(({t for w in set(_WORD.findall(text.lower())) for t in word_terms(w)} for text in sample["text"]), y, size) if both else {}
+    terms = select_terms(({t for w in set(_WORD.findall(text.lower())) for t in word_terms(w)} for text in sample["text"]), y) if both else {}
     counter = TermCounter(terms)
     counts = [counter(t) for t in sample["text"]]
     filled = sorted((i for i, c in enumerate(counts) if c), key=lambda i: (min(counts[i]), i))  # alike examples share blocks
@@ -133,7 +138,7 @@ def build_index(sample: pd.DataFrame, size: int = 1000, k: int = 15, block: int
     seen = Counter(t for i in filled for t in counts[i])
     idf = np.log((len(y) + 1) / (np.array([seen[t] for t in range(len(terms))], float) + 1)) + 1
     blocks = -(-len(filled) // block)
-    ids = np.array(sample["doc_id"].tolist(), np.int64)[filled] if len(filled) else np.zeros(0, np.int64)
+    ids = sample["doc_id"].to_numpy(object)[filled]
     index = ExampleIndex(terms, idf, ids, y[filled], *_postings([], 0, 0, block), (sum(empty) + 0.5) / (len(empty) + 1), block)
     vectors = [index.vector(counts[i]) for i in filled]
     index.examples, index.weights, index.starts, index.largest = _postings(vectors, len(terms), blocks, block)
@@ -178,8 +183,11 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, k: int = 15) -> DataFra
 
     Whole texts are read. A text without any indexed term, NULL and empty ones
     included, has no neighbours and gets the rate of toxic examples without
-    terms. Repeated rows are scored alike; only ``doc_id`` and ``text`` are read.
+    terms. Repeated rows are scored alike; only ``doc_id``, of any type, and
+    ``text`` are read.
     """
+    id_type = docs.schema["doc_id"].dataType
+    neighbours = pa.list_(to_arrow_type(id_type))
 
     def score(texts: pa.Array) -> dict[str, object]:
         counter = TermCounter(index.terms)
@@ -188,8 +196,8 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, k: int = 15) -> DataFra
         return {
             "score": p,
             "predicted": (p >= 0.5).astype(np.int32),
-            "neighbours": pa.array([a[1] for a in answers], pa.list_(pa.int64())),
+            "neighbours": pa.array([a[1] for a in answers], neighbours),
             "similarities": pa.array([a[2] for a in answers], pa.list_(pa.float64())),
         }
 
-    return with_text_columns(docs, score, "score double, predicted int, neighbours array<long>, similarities array<double>")
+    return with_text_columns(docs, score, f"score double, predicted int, neighbours array<{id_type.simpleString()}>, similarities array<double>")

@@ -1,5 +1,6 @@
 """The corpus operators on small made-up tables, against plain Python versions, and on odd rows."""
 
+import math
 import random
 
 import numpy as np
@@ -247,6 +248,37 @@ def test_blocks_do_not_change_the_nearest_examples():
         assert np.allclose(a, b)
 
 
+def test_nearest_examples_match_plain_cosines():
+    rng = random.Random(5)
+    insults, fine = ["grumble", "snarlish", "bogfoot"], ["meadow", "harbour", "lantern"]  # invented words
+    text = lambda y: " ".join(rng.choices(insults if y else fine, k=4) + rng.choices(fine + insults, k=2))
+    sample = pd.DataFrame([(i, text(i % 2), i % 2) for i in range(300)], columns=["doc_id", "text", "y"])
+    index = toxicity.build_index(sample, block=16)
+    words = {t: i for t, i in index.terms.items()}
+
+    def vector(t):
+        found = [x for w in t.split() for x in toxicity.word_terms(w) if x in words]
+        return {x: (1 + math.log(found.count(x))) * index.idf[words[x]] for x in found}
+
+    def cosine(a, b):
+        norms = math.sqrt(sum(v * v for v in a.values()) * sum(v * v for v in b.values()))
+        return sum(v * b.get(x, 0) for x, v in a.items()) / norms if norms else 0.0
+
+    vectors, counter = [vector(t) for t in sample["text"]], toxicity.TermCounter(index.terms)
+    for t in (text(0), text(1), "bogfoot", "meadow lantern snarlish"):
+        _, ids, cosines = index.score(counter(t), 9)
+        every = [cosine(vector(t), v) for v in vectors]
+        assert np.allclose(cosines, sorted(every, reverse=True)[:9])
+        assert np.allclose(cosines, [every[i] for i in ids])
+
+
+def test_toxicity_of_documents_with_text_ids(spark):
+    insults = [(f"t{i}", f"you grumble snarlish {i}", 1) for i in range(40)]  # made up for the test
+    rows = spark.createDataFrame(insults + [(f"f{i}", f"a meadow harbour {i}", 0) for i in range(40)], "doc_id string, text string, toxic int")
+    out = toxicity.score_toxicity(rows.select("doc_id", "text"), toxicity.fit_toxicity_index(rows, rows)).collect()
+    assert all(r.predicted == (r.doc_id[0] == "t") and {n[0] for n in r.neighbours} == {r.doc_id[0]} for r in out)
+
+
 def test_url_rules_and_parts(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     urls = ["http://A.Example.NET/en/x?q=1", "https://b.net/y#z", "net://net", "x", None, "", "http://notnet/", "http://e.org/a?b://c/d"]
