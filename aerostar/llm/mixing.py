@@ -8,11 +8,15 @@ with DataFrame functions only.
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostar.session import materialize
 
+_LOG = logging.getLogger(__name__)
 _DIMENSIONS = ("source", "lang", "topic")
 
 
@@ -40,7 +44,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
 
     Rounds end when no value's share is off by more than ``tolerance`` times
     its target. Cells start from their token share, so empty combinations
-    stay empty.
+    stay empty. Targets that contradict each other or the cells cannot all be
+    met; then the rounds run out, a warning says by how much the mix is off,
+    and ``target_gaps`` tells where.
     """
     for name, shares in targets.items():
         cells = cells.join(shares, name, "left")
@@ -58,9 +64,21 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
         cells = cells.drop("_off")
         if worst is None or worst <= tolerance:
             break
+    else:
+        _LOG.warning("after %d rounds a share of the mix is still off its target by %.1f %%", most_rounds, 100 * worst)
     return cells.drop(*(f"_{n}_share" for n in targets))
 
 
+def target_gaps(raked: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+    """(dimension, value, target, share): the share that every value was to have and the one it has in the mix."""
+    gaps = [
+        shares.join(raked.groupBy(name).agg(F.sum("weight").alias("share")), name, "left")
+        .select(F.lit(name).alias("dimension"), F.col(name).alias("value"), F.col(f"_{name}_share").alias("target"), F.coalesce("share", F.lit(0.0)).alias("share"))
+        for name, shares in targets.items()
+    ]
+    return reduce(DataFrame.union, gaps)
+
+
 def _scale(cells: DataFrame, budget: float) -> float:
     """The factor on ``weight / tokens`` with which probabilities of at most 1 draw ``budget`` tokens on average."""
     scale = 0.0
@@ -83,7 +101,10 @@ def mix_documents(docs: DataFrame, powers: dict[str, float], share: float = 0.5,
     About ``share`` of all tokens are drawn. Whether a document is drawn
     depends only on its id and text, so reruns agree and repeated rows share
     their fate. NULL sources and languages are values of their own. Texts
-    without tokens weigh nothing and are not drawn.
+    without tokens weigh nothing and are not drawn. ``topic`` is any column of
+    ``docs`` or expression on them; by default it is the text's form, which
+    unlike its words does not depend on the language, so that topic and
+    language targets can both be met.
     """
     text = F.col("text")
     value = lambda c: F.coalesce(F.concat(F.lit("="), c.cast("string")), F.lit(""))  # NULL is unlike any text

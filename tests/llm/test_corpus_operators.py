@@ -296,6 +296,15 @@ def test_raking_meets_the_targets(spark):
     assert len(sums) == 3 and all(abs(r.w - 1 / 3) < 0.01 for r in sums)
 
 
+def test_targets_that_cannot_be_met_are_reported(spark, caplog):
+    cells = spark.createDataFrame([("a", "x", 10), ("b", "y", 10)], "source string, lang string, tokens long")
+    share = lambda name, *rows: spark.createDataFrame(rows, f"{name} string, _{name}_share double")
+    targets = {"source": share("source", ("a", 0.9), ("b", 0.1)), "lang": share("lang", ("x", 0.5), ("y", 0.5))}
+    gaps = {r.value: (r.target, round(r.share, 2)) for r in mixing.target_gaps(mixing.rake(cells, targets, most_rounds=2), targets).collect()}
+    assert gaps == {"a": (0.9, 0.5), "b": (0.1, 0.5), "x": (0.5, 0.5), "y": (0.5, 0.5)}
+    assert "off its target" in caplog.text
+
+
 POWERS = {"source": 0.5, "lang": 0.5, "topic": 0.5}
 
 
