@@ -106,11 +106,11 @@ class ExampleIndex:
         return answer
 
 
-def select_terms(documents: Iterable[set[str]], y: np.ndarray, least: float = 2.5) -> dict[str, int]:
+def select_terms(documents: Iterable[set[str]], y: np.ndarray, least: float = 7.0) -> dict[str, int]:
     """All terms of five or more texts whose presence differs between the two labels by ``least`` standard errors.
 
-    Rare insults pass too; words that say nothing about the label would only
-    blur the cosine.
+    A lower bar lets in thousands of terms that differ by chance, which blur
+    the cosine and flag harmless texts.
     """
     seen, toxic = Counter(), Counter()
     for terms, label in zip(documents, y, strict=True):
