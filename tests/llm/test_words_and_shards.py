@@ -1,7 +1,9 @@
 """Spelling variants, collocations and shards on small made-up tables, against plain Python versions."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +124,16 @@ def test_repeated_rows_and_missing_ids_are_sharded_once_each(spark, scratch):
     odd = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None).cast("long")))
     rows, _ = shards_of(odd, f"{scratch}/shards", 3)
     assert len(rows) == 9
+
+
+def test_phrases_of_a_text_need_a_small_multiple_of_its_size():
+    # Words made up for the test.
+    text = "\n".join(" ".join(f"word{i * j % 997}" for j in range(12)) for i in range(40_000))
+    collocations.Phrases(pa.array([text]), 3)  # what is kept between texts is made here
+    tracemalloc.start()
+    try:
+        collocations.Phrases(pa.array([text]), 3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 16 * len(text)
